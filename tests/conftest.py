@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -81,8 +82,10 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.isoformat()
-    if hasattr(v, "isoformat"):
+    if isinstance(v, dt.datetime):
         return v.isoformat()
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day).isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, (list, tuple)):

@@ -29,12 +29,16 @@ def previous_values(
     values: Sequence[str],
     bucket: Column,
     prefix: str = "prev_",
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Add ``prev_<v>`` for each value column: its value on the previous row of the series.
 
-    ``keys`` identify a series and ``order`` sorts it (ties must not occur);
-    ``bucket`` must not decrease along that order.  The first row of a series
-    gets nulls.
+    ``keys`` identify a series and ``order`` sorts it; ``bucket`` must not
+    decrease along that order.  The first row of a series gets nulls.  With
+    ``drop_repeats``, rows equal to the previous row on ``order`` (copies of
+    one landing) are kept once; this reuses the window's own partitioning
+    instead of a separate de-duplicating shuffle.  Otherwise ties in
+    ``order`` must not occur.
     """
     keys = list(keys)
     order = list(order)
@@ -42,12 +46,16 @@ def previous_values(
     b = "_bucket"
     staged = df.withColumn(b, bucket)
     inner = Window.partitionBy(*keys, b).orderBy(*order)
+    if drop_repeats:
+        here = F.struct(*order)
+        repeated = F.coalesce(here == F.lag(here).over(inner), F.lit(False))
+        staged = staged.withColumn("_repeat", repeated).where(~F.col("_repeat")).drop("_repeat")
     lagged = staged.select(
         "*",
         (F.row_number().over(inner) == 1).alias("_first_in_bucket"),
         *[F.lag(v).over(inner).alias(f"_lag_{v}") for v in values],
     )
-    last_rows = staged.groupBy(*keys, b).agg(
+    last_rows = lagged.groupBy(*keys, b).agg(
         F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
     )
     across = Window.partitionBy(*keys).orderBy(b)
@@ -73,7 +81,7 @@ def label_series(
 
     Each key is one series, ordered by (time, tie-break).  Only valid
     readings should be passed: the previous price is that of the previous
-    row given.
+    row given.  Copies of one reading (same time and tie-break) count once.
     """
     with_prev = previous_values(
         df,
@@ -81,6 +89,7 @@ def label_series(
         order=[time_col, tie_col],
         values=[tie_col, price_col],
         bucket=floor_to(F.col(time_col), bucket_seconds),
+        drop_repeats=True,
     )
     return with_prev.withColumn(
         "Behaviour", direction(F.col(price_col), F.col(f"prev_{price_col}"), first_label)

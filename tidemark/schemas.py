@@ -101,3 +101,6 @@ ENVELOPE_SCHEMA = T.StructType(
 
 # Ticks as written back to tick folders.
 STORED_TICK_COLUMNS = ("Timestamp", "Behaviour", "Price")
+
+# A tick folder read back: the stored fields plus the per-asset folder name.
+TICK_FOLDER_SCHEMA = T.StructType(TICK_SCHEMA.fields + [T.StructField("asset", T.StringType())])
