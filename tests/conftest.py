@@ -77,6 +77,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return float(f"{v:.9g}")
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
