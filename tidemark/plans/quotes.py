@@ -238,7 +238,7 @@ labelled AS (
            lag(price) OVER s AS prev_price
     FROM readings WINDOW s AS (PARTITION BY asset ORDER BY fetched_at, seq)
 ),
-ticks AS (
+quote_ticks AS (
     SELECT *,
            CASE WHEN prev_price IS NULL OR price = prev_price THEN 'Same'
                 WHEN price > prev_price THEN 'Up' ELSE 'Down' END AS "Behaviour",
@@ -250,13 +250,13 @@ ticks AS (
 
 QUOTE_EXTRACT_SQL = f"WITH {READINGS_CTE_SQL} SELECT seq, asset, fetched_at, price FROM readings"
 
-QUOTES_TO_TICKS_SQL = f'WITH {READINGS_CTE_SQL} SELECT seq, asset, "Timestamp", "Behaviour", whole_price AS "Price" FROM ticks'
+QUOTES_TO_TICKS_SQL = f'WITH {READINGS_CTE_SQL} SELECT seq, asset, "Timestamp", "Behaviour", whole_price AS "Price" FROM quote_ticks'
 
 PREVIOUS_PRICE_SQL = f"WITH {READINGS_CTE_SQL} SELECT seq, asset, price, prev_seq, prev_price FROM labelled"
 
 PRICE_DIRECTION_INITIAL_LABEL_SQL = f"""
 WITH {READINGS_CTE_SQL}
-SELECT seq, asset, CASE WHEN prev_price IS NULL THEN 'Initial' ELSE "Behaviour" END AS "Behaviour" FROM ticks
+SELECT seq, asset, CASE WHEN prev_price IS NULL THEN 'Initial' ELSE "Behaviour" END AS "Behaviour" FROM quote_ticks
 """
 
 ASSET_DAILY_SUMMARY_SQL = f"""
@@ -267,7 +267,7 @@ SELECT asset, CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS read
        count(*) FILTER (WHERE "Behaviour" = 'Up') AS ups,
        count(*) FILTER (WHERE "Behaviour" = 'Down') AS downs,
        count(*) FILTER (WHERE "Behaviour" = 'Same') AS sames
-FROM ticks GROUP BY ALL
+FROM quote_ticks GROUP BY ALL
 """
 
 ASSET_HOURLY_OHLC_SQL = f"""
@@ -298,7 +298,7 @@ FROM g WHERE epoch_us(gap_end) - epoch_us(gap_start) > 300000000
 
 DIRECTION_STREAKS_SQL = f"""
 WITH {READINGS_CTE_SQL},
-d AS (SELECT asset, CAST(timezone('UTC', fetched_at) AS DATE) AS day, fetched_at, seq, "Behaviour" FROM ticks),
+d AS (SELECT asset, CAST(timezone('UTC', fetched_at) AS DATE) AS day, fetched_at, seq, "Behaviour" FROM quote_ticks),
 i AS (SELECT *, row_number() OVER (PARTITION BY asset, day ORDER BY fetched_at, seq)
                - row_number() OVER (PARTITION BY asset, day, "Behaviour" ORDER BY fetched_at, seq) AS island FROM d),
 r AS (SELECT asset, day, "Behaviour", island, count(*) AS len FROM i GROUP BY ALL)
@@ -321,7 +321,7 @@ FROM f GROUP BY ALL
 
 COLLECT_THEN_REPORT_SQL = f"""
 WITH {READINGS_CTE_SQL},
-t AS (SELECT asset, "Behaviour", whole_price, to_timestamp(floor(epoch(fetched_at))) AS event_time FROM ticks),
+t AS (SELECT asset, "Behaviour", whole_price, to_timestamp(floor(epoch(fetched_at))) AS event_time FROM quote_ticks),
 w AS (SELECT *, to_timestamp(floor(epoch(event_time) / 600) * 600) AS ws FROM t)
 SELECT asset, ws AS window_start, ws + INTERVAL 600 SECOND AS window_end,
        strftime(timezone('UTC', ws), '%H:%M') AS "StartTime",
