@@ -123,3 +123,36 @@ def test_fresh_checkpoint_on_used_output_is_refused(spark, small_tables_dir, scr
     run_available(jobs.invoice_messages(src, out, os.path.join(scratch, "ckpt-a")))
     with pytest.raises(OutputInUseError):
         jobs.invoice_messages(src, out, os.path.join(scratch, "ckpt-b"))
+
+
+def test_windowed_word_count_emits_closed_windows_once(spark, scratch):
+    # Made-up lines: hours of traffic, a late line whose window is still open, and one whose window has closed.
+    rows = [
+        (1, "feed-01", "2026-03-01 10:05:00", "a b"),
+        (2, "feed-01", "2026-03-01 10:50:00", "a"),
+        (3, "feed-01", "2026-03-01 11:20:00", "b b"),
+        (4, "feed-01", "2026-03-01 10:55:00", "a"),
+        (5, "feed-01", "2026-03-01 13:30:00", "c"),
+        (6, "feed-01", "2026-03-01 10:10:00", "late"),
+        (7, "feed-01", "2026-03-01 15:00:00", "d"),
+        (8, "feed-01", "2026-03-01 16:00:00", "e"),
+        (9, "feed-01", "2026-03-01 13:45:00", "gone"),
+    ]
+    df = spark.createDataFrame(rows, "line_id long, channel string, sent_at string, value string").selectExpr(
+        "line_id", "channel", "CAST(sent_at AS TIMESTAMP) AS sent_at", "value"
+    )
+    feed = ChunkFeed(df, ["line_id"], 9, scratch)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for upto in (3, 9):
+        feed.release(upto)
+        src = read_parquet_stream(spark, feed.source, feed.schema, max_files_per_trigger=1)
+        run_available(jobs.word_count_by_window(src, out, ckpt, window="1 hour", lateness="30 minutes"))
+    got = sorted(
+        (r.window_start.hour, r.palabra, r["count"])
+        for r in spark.read.schema("window_start timestamp, window_end timestamp, palabra string, count bigint")
+        .json(out)
+        .collect()
+    )
+    # Hours 10, 11 and 13 are closed by the watermark (16:00 - 30 min); hours 15 and 16 are still open.
+    # The 10:10 line still finds its hour open and counts; the 13:45 line comes after hour 13 was emitted.
+    assert got == [(10, "a", 3), (10, "b", 1), (10, "late", 1), (11, "b", 2), (13, "c", 1)]

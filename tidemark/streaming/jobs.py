@@ -124,8 +124,10 @@ def word_count_by_window(
 ) -> DataStreamWriter:
     """Token counts per event-time window, each window emitted once the watermark closes it.
 
-    Lines later than ``lateness`` behind the newest event time seen are
-    dropped by the watermark; this keeps the window state bounded.
+    The watermark trails the newest event time by ``lateness``.  A late line
+    still counts while its window is open; once an earlier batch's watermark
+    has closed the window, the window has been emitted and the line is
+    dropped.  This keeps the window state bounded.
     """
     toks = tokens(lines.withWatermark(time_col, lateness), keep=[time_col])
     counts = toks.groupBy(F.window(time_col, window).alias("w"), "palabra").agg(F.count(F.lit(1)).alias("count"))

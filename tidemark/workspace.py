@@ -84,3 +84,15 @@ class HadoopFs:
 
     def set_times(self, path: str, mtime_ms: int) -> None:
         self.fs.setTimes(self._path_cls(path), int(mtime_ms), -1)
+
+
+def materialize(df, name: str):
+    """Write a DataFrame as Parquet in a fresh run folder and read it back.
+
+    Used to cut long lineages before several passes over the same rows, in
+    the shared checkpoint folder so that lost executors do not lose it.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
