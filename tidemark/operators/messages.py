@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import is_json_object
+from tidemark.operators.common import evaluate_once
 from tidemark.schemas import INVOICE_SCHEMA
 
 REASON_NULL_VALUE = "null_value"
@@ -40,10 +41,9 @@ def decode(value: str = "value", schema: T.StructType = INVOICE_SCHEMA) -> Colum
 
 
 def with_document(messages: DataFrame, value: str = "value", schema: T.StructType = INVOICE_SCHEMA) -> DataFrame:
-    """Add ``ok`` and ``doc``; the payload is parsed once."""
-    return messages.select("*", decodable(value).alias("ok")).select(
-        "*", F.when(F.col("ok"), F.from_json(payload_text(value), schema)).alias("doc")
-    )
+    """Add ``ok`` and ``doc``; the payload is parsed once, whatever filters follow."""
+    with_ok = evaluate_once(messages, {"ok": decodable(value)})
+    return evaluate_once(with_ok, {"doc": F.when(F.col("ok"), F.from_json(payload_text(value), schema))})
 
 
 def item_list_size(doc: str = "doc") -> Column:

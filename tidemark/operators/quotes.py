@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import finite_number, stamp_seconds, whole_price
+from tidemark.operators.common import evaluate_once
 
 KIND_OK = "ok"
 KIND_CONNECTION_FAILED = "connection_failed"
@@ -35,13 +36,14 @@ def quote_price(body: Column, asset: Column, currency: str = "usd") -> Column:
 def with_quote_price(responses: DataFrame, currency: str = "usd") -> DataFrame:
     """Add ``price`` (null unless the response is a valid reading) and ``kind``."""
     price = F.when(F.col("status") == 200, quote_price(F.col("body"), F.col("asset"), currency))
+    priced = evaluate_once(responses, {"price": price})
     kind = (
         F.when(F.col("status").isNull(), F.lit(KIND_CONNECTION_FAILED))
         .when(F.col("status") != 200, F.lit(KIND_HTTP_ERROR))
         .when(F.col("price").isNull(), F.lit(KIND_BAD_BODY))
         .otherwise(F.lit(KIND_OK))
     )
-    return responses.withColumn("price", price).withColumn("kind", kind)
+    return priced.withColumn("kind", kind)
 
 
 def extract_quotes(responses: DataFrame, currency: str = "usd", distinct: bool = True) -> DataFrame:
@@ -51,10 +53,9 @@ def extract_quotes(responses: DataFrame, currency: str = "usd", distinct: bool =
     ``seq`` after the cheap filter, when the data is smallest.
     """
     price = quote_price(F.col("body"), F.col("asset"), currency)
+    polled = responses.where(F.col("status") == 200).select("seq", "asset", "fetched_at", "body")
     readings = (
-        responses.where(F.col("status") == 200)
-        .select("seq", "asset", "fetched_at", price.alias("price"))
-        .where(F.col("price").isNotNull())
+        evaluate_once(polled, {"price": price}).where(F.col("price").isNotNull()).drop("body")
     )
     return readings.dropDuplicates(["seq"]) if distinct else readings
 

@@ -26,6 +26,7 @@ from tidemark.functions import (
     parse_event_time,
     trim_json_line,
 )
+from tidemark.operators.common import evaluate_once
 from tidemark.schemas import TICK_SCHEMA
 
 
@@ -40,13 +41,14 @@ def parse_tick_lines(
     Quoted ``NaN`` and ``Infinity`` are not numbers here, so a fractional
     price read from them is null like any other quoted price.
     """
-    trimmed = lines.select(*keep, trim_json_line(F.col(line_col)).alias("_tick_text"))
     options = {"allowNonNumericNumbers": "false"}
-    parsed = F.from_json(F.col("_tick_text"), schema, options).alias("_tick")
-    return (
-        trimmed.where(is_json_object("_tick_text"))
-        .select(*keep, parsed)
-        .select(*keep, *[F.col(f"_tick.{f.name}").alias(f.name) for f in schema.fields])
+    text = F.col("_tick_text")
+    trimmed = lines.select(*keep, trim_json_line(F.col(line_col)).alias("_tick_text"))
+    parsed = evaluate_once(
+        trimmed, {"_is_tick": is_json_object(text), "_tick": F.from_json(text, schema, options)}
+    )
+    return parsed.where(F.col("_is_tick")).select(
+        *keep, *[F.col(f"_tick.{f.name}").alias(f.name) for f in schema.fields]
     )
 
 
@@ -150,17 +152,26 @@ def line_quality(lines: DataFrame) -> DataFrame:
     """
     ws_trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     text = trim_json_line(F.col("line"))
+    staged = evaluate_once(
+        lines,
+        {
+            "_blank": is_blank("line"),
+            "_bracket": ws_trimmed.isin("[", "]"),
+            "_is_tick": is_json_object(text),
+            "_tick": F.from_json(text, TICK_SCHEMA, {"allowNonNumericNumbers": "false"}),
+        },
+    )
     kind = (
-        F.when(is_blank("line"), F.lit("blank"))
-        .when(ws_trimmed.isin("[", "]"), F.lit("bracket"))
-        .when(is_json_object(text), F.lit("tick"))
+        F.when(F.col("_blank"), F.lit("blank"))
+        .when(F.col("_bracket"), F.lit("bracket"))
+        .when(F.col("_is_tick"), F.lit("tick"))
         .otherwise(F.lit("not_json"))
     )
-    tick = F.when(kind == "tick", F.from_json(text, TICK_SCHEMA))
-    return lines.select("*", kind.alias("kind"), tick.alias("_tick")).select(
+    tick = F.when(kind == "tick", F.col("_tick"))
+    return staged.select(
         *lines.columns,
-        "kind",
-        F.col("_tick.Timestamp").alias("Timestamp"),
-        F.col("_tick.Behaviour").alias("Behaviour"),
-        F.col("_tick.Price").alias("Price"),
+        kind.alias("kind"),
+        tick.getField("Timestamp").alias("Timestamp"),
+        tick.getField("Behaviour").alias("Behaviour"),
+        tick.getField("Price").alias("Price"),
     )
