@@ -28,15 +28,28 @@ def asset_quotes(body: Column, asset: Column) -> Column:
     return F.from_json(F.try_element_at(outer, asset), "map<string,string>")
 
 
+def quote_text(body: Column, asset: Column, currency: str = "usd") -> Column:
+    """JSON text of the asset's price in the currency, or null."""
+    return F.try_element_at(asset_quotes(body, asset), F.lit(currency))
+
+
 def quote_price(body: Column, asset: Column, currency: str = "usd") -> Column:
     """Finite price of the asset in the currency, or null."""
-    return finite_number(F.try_element_at(asset_quotes(body, asset), F.lit(currency)))
+    return finite_number(quote_text(body, asset, currency))
+
+
+def _with_price(df: DataFrame, currency: str, when: Column | None = None) -> DataFrame:
+    """Add ``price``: the body is parsed once per row, then the text is checked as a number."""
+    text = quote_text(F.col("body"), F.col("asset"), currency)
+    if when is not None:
+        text = F.when(when, text)
+    staged = evaluate_once(df, {"_price_text": text})
+    return staged.withColumn("price", finite_number(F.col("_price_text"))).drop("_price_text")
 
 
 def with_quote_price(responses: DataFrame, currency: str = "usd") -> DataFrame:
     """Add ``price`` (null unless the response is a valid reading) and ``kind``."""
-    price = F.when(F.col("status") == 200, quote_price(F.col("body"), F.col("asset"), currency))
-    priced = evaluate_once(responses, {"price": price})
+    priced = _with_price(responses, currency, when=F.col("status") == 200)
     kind = (
         F.when(F.col("status").isNull(), F.lit(KIND_CONNECTION_FAILED))
         .when(F.col("status") != 200, F.lit(KIND_HTTP_ERROR))
@@ -52,11 +65,8 @@ def extract_quotes(responses: DataFrame, currency: str = "usd", distinct: bool =
     Responses landed twice are the same row, so they are collapsed on
     ``seq`` after the cheap filter, when the data is smallest.
     """
-    price = quote_price(F.col("body"), F.col("asset"), currency)
     polled = responses.where(F.col("status") == 200).select("seq", "asset", "fetched_at", "body")
-    readings = (
-        evaluate_once(polled, {"price": price}).where(F.col("price").isNotNull()).drop("body")
-    )
+    readings = _with_price(polled, currency).where(F.col("price").isNotNull()).drop("body")
     return readings.dropDuplicates(["seq"]) if distinct else readings
 
 

@@ -151,9 +151,9 @@ def line_quality(lines: DataFrame) -> DataFrame:
     fields for tick lines.
     """
     ws_trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    text = trim_json_line(F.col("line"))
+    text = F.col("_tick_text")
     staged = evaluate_once(
-        lines,
+        lines.withColumn("_tick_text", trim_json_line(F.col("line"))),
         {
             "_blank": is_blank("line"),
             "_bracket": ws_trimmed.isin("[", "]"),

@@ -25,7 +25,7 @@ from tidemark.operators.series import label_series, longest_runs, previous_value
 from tidemark.operators.ticks import window_report
 from tidemark.schemas import TICK_FOLDER_SCHEMA
 from tidemark.sinks.files import append_ticks
-from tidemark.workspace import new_run_dir, read_table
+from tidemark.workspace import materialize, new_run_dir, read_table
 
 GAP_SECONDS = 300
 
@@ -34,10 +34,19 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "quote_responses")
 
 
+def parsed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid readings, parsed once and written to the run folder.
+
+    Labelling reads the readings twice (the series itself and its small
+    per-bucket tail table); reading a compact written table twice is cheaper
+    than parsing every response body twice, and it cuts the lineage.
+    """
+    return materialize(extract_quotes(_responses(spark, tables_dir), distinct=False), "quote_readings")
+
+
 def labelled_readings(spark: SparkSession, tables_dir: str, first_label: str = SAME) -> DataFrame:
     """Valid readings with ``prev_seq``, ``prev_price`` and ``Behaviour``."""
-    readings = extract_quotes(_responses(spark, tables_dir), distinct=False)
-    return label_series(readings, keys=["asset"], first_label=first_label)
+    return label_series(parsed_readings(spark, tables_dir), keys=["asset"], first_label=first_label)
 
 
 def quote_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +77,7 @@ def price_direction_initial_label(spark: SparkSession, tables_dir: str) -> DataF
 
 def multi_currency_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks for every quoted currency, one labelled series per asset and currency."""
-    readings = extract_all_currencies(_responses(spark, tables_dir))
+    readings = materialize(extract_all_currencies(_responses(spark, tables_dir)), "currency_readings")
     labelled = label_series(readings, keys=["asset", "currency"])
     return to_ticks(labelled, keys=("seq", "asset", "currency"), keep_price=True)
 
@@ -117,7 +126,7 @@ def quote_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quote_gap_report(spark: SparkSession, tables_dir: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Gaps longer than ``gap_seconds`` between consecutive valid readings of an asset."""
-    readings = extract_quotes(_responses(spark, tables_dir), distinct=False)
+    readings = parsed_readings(spark, tables_dir)
     with_prev = previous_values(
         readings,
         keys=["asset"],

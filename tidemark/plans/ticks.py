@@ -103,18 +103,18 @@ def tick_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidemark.operators.series import previous_values
 
     lines = read_table(spark, tables_dir, "tick_lines").select("line_id", "file_name", "line_no", "line")
-    classified = with_event_time(line_quality(lines))
     with_prev = previous_values(
-        classified,
+        lines,
         keys=["file_name"],
         order=["line_no"],
         values=["line"],
         bucket=F.floor(F.col("line_no") / F.lit(65536)),
     )
+    classified = with_event_time(line_quality(with_prev))
     is_tick = F.col("kind") == "tick"
     known = F.coalesce(F.col("Behaviour").isin(UP, DOWN, SAME), F.lit(False))
     repeat = (F.col("kind") != "blank") & F.coalesce(F.col("line") == F.col("prev_line"), F.lit(False))
-    return with_prev.groupBy("file_name").agg(
+    return classified.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("kind") == "blank").alias("blank"),
         F.count_if(F.col("kind") == "bracket").alias("bracket"),
