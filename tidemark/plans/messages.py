@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.common import spread_small_input
 from tidemark.operators.messages import (
     drop_reason,
     duplicate_payloads,
@@ -19,7 +20,8 @@ from tidemark.workspace import new_run_dir, read_table
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "invoice_messages")
+    """The topic's messages, spread over the task slots before their payloads are parsed."""
+    return spread_small_input(read_table(spark, tables_dir, "invoice_messages"))
 
 
 def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

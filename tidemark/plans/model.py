@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from tidemark.functions import DOWN, SAME, UP, utc_day
 from tidemark.operators.ticks import parse_tick_lines, with_event_time
 from tidemark.plans.quotes import labelled_readings
-from tidemark.workspace import materialize, read_table
+from tidemark.plans.ticks import tick_lines
+from tidemark.workspace import materialize
 
 LAGS = 3
 LABELS = (UP, DOWN, SAME)
@@ -69,7 +70,7 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         "asset", F.col("fetched_at").alias("event_time"), "seq", "price", "Behaviour"
     ).withColumn("day", utc_day("event_time"))
     from_quotes = series_features(quotes, "asset", ["event_time", "seq"])
-    lines = read_table(spark, tables_dir, "tick_lines")
+    lines = tick_lines(spark, tables_dir)
     ticks = with_event_time(parse_tick_lines(lines, keep=("line_id", "asset", "file_name", "line_no")))
     usable = ticks.where(
         F.col("event_time").isNotNull() & F.col("Price").isNotNull() & F.col("Behaviour").isin(*LABELS)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import DOWN, SAME, UP, hour_start, parse_event_time, utc_day
+from tidemark.operators.common import spread_small_input
 from tidemark.operators.quotes import (
     KIND_BAD_BODY,
     KIND_CONNECTION_FAILED,
@@ -31,7 +32,8 @@ GAP_SECONDS = 300
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "quote_responses")
+    """The landed responses, spread over the task slots before their bodies are parsed."""
+    return spread_small_input(read_table(spark, tables_dir, "quote_responses"))
 
 
 def parsed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import DOWN, SAME, UP
+from tidemark.operators.common import spread_small_input
 from tidemark.operators.ticks import (
     exact_rounded_mean,
     line_quality,
@@ -26,15 +27,20 @@ from tidemark.workspace import read_table
 REPORT_COLUMNS = ("StartTime", "EndTime", "Average_price", "Ups", "Downs")
 
 
+def tick_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tick-file lines, spread over the task slots before they are parsed."""
+    return spread_small_input(read_table(spark, tables_dir, "tick_lines"))
+
+
 def timed_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks of the tick-file lines with their parsed event time."""
-    lines = read_table(spark, tables_dir, "tick_lines")
+    lines = tick_lines(spark, tables_dir)
     return with_event_time(parse_tick_lines(lines))
 
 
 def tick_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks read with the declared three-field schema, one row per tick line."""
-    lines = read_table(spark, tables_dir, "tick_lines")
+    lines = tick_lines(spark, tables_dir)
     return parse_tick_lines(lines)
 
 
@@ -88,7 +94,7 @@ def window_hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_fractional_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-minute mean price with prices read as fractional numbers."""
-    lines = read_table(spark, tables_dir, "tick_lines")
+    lines = tick_lines(spark, tables_dir)
     ticks = with_event_time(parse_tick_lines(lines, schema=TICK_SCHEMA_FRACTIONAL))
     return window_average(ticks, "10 minutes", with_ticks=False)
 
@@ -102,7 +108,7 @@ def tick_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tick file, counts of lines a reader skips or that carry unusable fields."""
     from tidemark.operators.series import previous_values
 
-    lines = read_table(spark, tables_dir, "tick_lines").select("line_id", "file_name", "line_no", "line")
+    lines = tick_lines(spark, tables_dir).select("line_id", "file_name", "line_no", "line")
     with_prev = previous_values(
         lines,
         keys=["file_name"],
