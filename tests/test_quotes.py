@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tidemark.operators.quotes import extract_quotes
-from tidemark.operators.series import label_series
+from tidemark.operators.series import label_series, longest_runs
 from tidemark.plans import quotes
 
 CASES = [
@@ -113,3 +113,57 @@ def test_quantiles_are_within_rank_tolerance(spark, tables_dir):
             lo = ps.index(v) + 1
             hi = n - ps[::-1].index(v)
             assert lo - tol <= target <= hi + tol
+
+
+def test_streaks_cross_hour_buckets(spark):
+    # Made-up series of labels, one tick every 20 minutes so runs span several hours of one day.
+    from tidemark.functions import hour_start
+
+    labels = ["Same", "Up", "Up", "Up", "Up", "Up", "Down", "Up", "Down", "Down", "Down", "Down", "Up"]
+    base = dt.datetime(2026, 3, 1, 0, 5, 0)
+    rows = [("a", base + dt.timedelta(minutes=20 * i), i, lab) for i, lab in enumerate(labels)]
+    df = spark.createDataFrame(rows, "asset string, fetched_at timestamp, seq long, Behaviour string")
+    got = longest_runs(
+        df.withColumn("day", F.to_date("fetched_at")),
+        keys=["asset", "day"],
+        order=["fetched_at", "seq"],
+        label_col="Behaviour",
+        labels=["Up", "Down"],
+        out_names=["longest_up", "longest_down"],
+        bucket=hour_start("fetched_at"),
+    ).collect()
+    assert [(r.longest_up, r.longest_down) for r in got] == [(5, 4)]
+
+
+def test_streaks_match_brute_force_on_random_series(spark):
+    import random
+
+    from tidemark.functions import hour_start
+
+    rng = random.Random(7)
+    rows, want = [], {}
+    for s in range(40):
+        n = rng.randint(1, 60)
+        labels = [rng.choice(["Up", "Down", "Same"]) for _ in range(n)]
+        base = dt.datetime(2026, 3, 1, 0, 0, 0)
+        times = sorted(rng.sample(range(0, 86_000, 7), n))
+        rows += [(f"s{s}", base + dt.timedelta(seconds=t), i, lab) for i, (t, lab) in enumerate(zip(times, labels))]
+        best = {}
+        for lab in ("Up", "Down"):
+            run = top = 0
+            for x in labels:
+                run = run + 1 if x == lab else 0
+                top = max(top, run)
+            best[lab] = top
+        want[f"s{s}"] = (best["Up"], best["Down"])
+    df = spark.createDataFrame(rows, "asset string, fetched_at timestamp, seq long, Behaviour string")
+    got = longest_runs(
+        df.withColumn("day", F.to_date("fetched_at")),
+        keys=["asset", "day"],
+        order=["fetched_at", "seq"],
+        label_col="Behaviour",
+        labels=["Up", "Down"],
+        out_names=["longest_up", "longest_down"],
+        bucket=hour_start("fetched_at"),
+    ).collect()
+    assert {r.asset: (r.longest_up, r.longest_down) for r in got} == want

@@ -104,29 +104,61 @@ def longest_runs(
     label_col: str,
     labels: Sequence[str],
     out_names: Sequence[str],
+    bucket: Column,
 ) -> DataFrame:
     """Longest run of consecutive rows carrying each label, per key group.
 
-    Runs are found by gaps and islands: within a group, the difference of a
-    row's rank in the group and its rank among rows of the same label is
-    constant along a run.
+    ``bucket`` cuts each group into ordered pieces (for example hours of a
+    day); it must not decrease along ``order``.  Runs are found inside each
+    (group, bucket) with gaps and islands: the difference of a row's rank in
+    the bucket and its rank among rows of the same label is constant along a
+    run.  Each bucket is summarised by its size and, per label, the run at
+    its start, the run at its end and its longest run.  The summaries of a
+    group, at most one per bucket, are then folded in bucket order: a run
+    may continue across buckets that hold nothing else.
     """
     keys = list(keys)
     order = list(order)
-    whole = Window.partitionBy(*keys).orderBy(*order)
-    same_label = Window.partitionBy(*keys, label_col).orderBy(*order)
-    islands = df.select(
+    b = "_bucket"
+    staged = df.withColumn(b, bucket)
+    in_bucket = Window.partitionBy(*keys, b).orderBy(*order)
+    same_label = Window.partitionBy(*keys, b, label_col).orderBy(*order)
+    ranked = staged.select(
         *keys,
+        b,
         label_col,
-        (F.row_number().over(whole) - F.row_number().over(same_label)).alias("_island"),
+        F.row_number().over(in_bucket).alias("_rn"),
+        (F.row_number().over(in_bucket) - F.row_number().over(same_label)).alias("_island"),
+        F.count(F.lit(1)).over(Window.partitionBy(*keys, b)).alias("_n"),
+    )
+    runs = ranked.groupBy(*keys, b, label_col, "_island").agg(
+        F.count(F.lit(1)).alias("_len"),
+        F.min("_rn").alias("_first"),
+        F.max("_rn").alias("_last"),
+        F.max("_n").alias("_n"),
     )
-    runs = islands.groupBy(*keys, label_col, "_island").agg(F.count(F.lit(1)).alias("_len"))
-    best = runs.groupBy(*keys).agg(
-        *[
-            F.coalesce(F.max(F.when(F.col(label_col) == F.lit(lab), F.col("_len"))), F.lit(0))
-            .cast("int")
-            .alias(name)
-            for lab, name in zip(labels, out_names)
+    per_label = []
+    for i, lab in enumerate(labels):
+        is_lab = F.col(label_col) == F.lit(lab)
+        per_label += [
+            F.coalesce(F.max(F.when(is_lab & (F.col("_first") == 1), F.col("_len"))), F.lit(0)).alias(f"_pre{i}"),
+            F.coalesce(F.max(F.when(is_lab & (F.col("_last") == F.col("_n")), F.col("_len"))), F.lit(0)).alias(f"_suf{i}"),
+            F.coalesce(F.max(F.when(is_lab, F.col("_len"))), F.lit(0)).alias(f"_best{i}"),
         ]
+    buckets = runs.groupBy(*keys, b).agg(F.max("_n").alias("_n"), *per_label)
+    pieces = buckets.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(b, "_n", *[c for i in range(len(labels)) for c in (f"_pre{i}", f"_suf{i}", f"_best{i}")]))).alias("_pieces")
     )
-    return best
+
+    def fold(i: int) -> Column:
+        start = F.struct(F.lit(0).cast("long").alias("best"), F.lit(0).cast("long").alias("cur"))
+
+        def step(acc, p):
+            whole = p.getField(f"_pre{i}") == p.getField("_n")
+            best = F.greatest(acc.getField("best"), p.getField(f"_best{i}").cast("long"), acc.getField("cur") + p.getField(f"_pre{i}"))
+            cur = F.when(whole, acc.getField("cur") + p.getField("_n")).otherwise(p.getField(f"_suf{i}").cast("long"))
+            return F.struct(best.alias("best"), cur.alias("cur"))
+
+        return F.aggregate(F.col("_pieces"), start, step).getField("best").cast("int")
+
+    return pieces.select(*keys, *[fold(i).alias(name) for i, name in enumerate(out_names)])
