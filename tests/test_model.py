@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tidemark.plans.model import series_features, train_and_score
 
 
@@ -13,7 +11,7 @@ def _series(spark, prices, labels, asset="a"):
     base = dt.datetime(2026, 3, 1, 0, 0, 0)
     rows = [(asset, base + dt.timedelta(seconds=10 * i), i, float(p), lab) for i, (p, lab) in enumerate(zip(prices, labels))]
     df = spark.createDataFrame(rows, "asset string, event_time timestamp, seq long, price double, Behaviour string")
-    return df.withColumn("day", F.to_date("event_time"))
+    return df
 
 
 def test_learns_an_alternating_series(spark):

@@ -22,7 +22,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import DOWN, SAME, UP, utc_day
+from tidemark.functions import DOWN, SAME, UP, floor_to
 from tidemark.operators.ticks import parse_tick_lines, with_event_time
 from tidemark.plans.quotes import labelled_readings
 from tidemark.plans.ticks import tick_lines
@@ -41,14 +41,18 @@ def _label_index(c) -> F.Column:
     return F.when(c == UP, 0.0).when(c == DOWN, 1.0).when(c == SAME, 2.0)
 
 
-def series_features(series: DataFrame, key: str, order: list[str], lags: int = LAGS) -> DataFrame:
+def series_features(
+    series: DataFrame, key: str, order: list[str], lags: int = LAGS, bucket_seconds: int = 3600
+) -> DataFrame:
     """Lag features and next-label target for each tick of each series.
 
-    Windows run per (series, UTC day), so one long series is spread over
-    many tasks; the first ticks of a day see fewer lags (their missing
-    lags count as no change).
+    Windows run per (series, hour of event time), so one long series is
+    spread over many tasks; the first ticks of an hour see fewer lags (their
+    missing lags count as no change) and the last tick of an hour has no
+    target.
     """
-    w = Window.partitionBy(key, "day").orderBy(*order)
+    staged = series.withColumn("_bucket", floor_to(F.col("event_time"), bucket_seconds))
+    w = Window.partitionBy(key, "_bucket").orderBy(*order)
     price = F.col("price")
     cols = []
     for i in range(1, lags + 1):
@@ -59,7 +63,7 @@ def series_features(series: DataFrame, key: str, order: list[str], lags: int = L
         label = F.col("Behaviour") if i == 1 else F.lag("Behaviour", i - 1).over(w)
         cols.append(F.coalesce(_label_code(label), F.lit(0.0)).alias(f"label_{i}"))
     target = _label_index(F.lead("Behaviour").over(w))
-    return series.select("asset", "event_time", "Behaviour", *cols, target.alias("target")).where(
+    return staged.select("asset", "event_time", "Behaviour", *cols, target.alias("target")).where(
         F.col("target").isNotNull()
     )
 
@@ -68,14 +72,13 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows from the quote series and the tick-file series."""
     quotes = labelled_readings(spark, tables_dir).select(
         "asset", F.col("fetched_at").alias("event_time"), "seq", "price", "Behaviour"
-    ).withColumn("day", utc_day("event_time"))
+    )
     from_quotes = series_features(quotes, "asset", ["event_time", "seq"])
     lines = tick_lines(spark, tables_dir)
     ticks = with_event_time(parse_tick_lines(lines, keep=("line_id", "asset", "file_name", "line_no")))
     usable = ticks.where(
         F.col("event_time").isNotNull() & F.col("Price").isNotNull() & F.col("Behaviour").isin(*LABELS)
     ).select("asset", "file_name", "line_no", "event_time", F.col("Price").cast("double").alias("price"), "Behaviour")
-    usable = usable.withColumn("day", utc_day("event_time"))
     from_files = series_features(usable, "file_name", ["line_no"])
     return from_quotes.unionByName(from_files)
 
