@@ -25,6 +25,7 @@ CASES = [
     ("window_fractional_average", ticks.window_fractional_average, ticks.WINDOW_FRACTIONAL_AVERAGE_SQL),
     ("window_average_rounded", ticks.window_average_rounded, ticks.WINDOW_AVERAGE_ROUNDED_SQL),
     ("tick_file_quality", ticks.tick_file_quality, ticks.TICK_FILE_QUALITY_SQL),
+    ("tick_label_audit", ticks.tick_label_audit, ticks.TICK_LABEL_AUDIT_SQL),
 ]
 
 

@@ -132,6 +132,39 @@ def tick_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tick_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tick file, stored labels that the stored prices rule out.
+
+    The collector labels untruncated prices and stores whole ones, so equal
+    stored prices may carry any label.  But a stored price above the previous
+    tick's means the untruncated price rose too, so its label must be ``Up``;
+    below means ``Down``.  ``contradictions`` counts ticks labelled the other
+    way; ``restarts`` counts ``Same`` after a change, which a collector
+    restart inside the file produces.  Ticks are compared with the previous
+    tick of the same file (line order) when both prices are known.
+    """
+    from tidemark.operators.series import previous_values
+
+    ticks = parse_tick_lines(tick_lines(spark, tables_dir), keep=("line_id", "file_name", "line_no"))
+    with_prev = previous_values(
+        ticks,
+        keys=["file_name"],
+        order=["line_no"],
+        values=["Price"],
+        bucket=F.floor(F.col("line_no") / F.lit(65536)),
+    )
+    known = F.col("Price").isNotNull() & F.col("prev_Price").isNotNull()
+    rose = known & (F.col("Price") > F.col("prev_Price"))
+    fell = known & (F.col("Price") < F.col("prev_Price"))
+    label = F.col("Behaviour")
+    return with_prev.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.count_if(known).alias("compared"),
+        F.count_if((rose & (label == DOWN)) | (fell & (label == UP))).alias("contradictions"),
+        F.count_if((rose | fell) & (label == SAME)).alias("restarts"),
+    )
+
+
 # DuckDB: tick lines parsed with the same rules (trim, one trailing comma,
 # object check, declared field types) and their event time.
 TICKS_CTE_SQL = r"""
@@ -270,3 +303,14 @@ SELECT file_name, count(*) AS lines,
        count(*) FILTER (WHERE kind <> 'blank' AND line = prev_line) AS repeats
 FROM lines GROUP BY file_name
 """
+
+TICK_LABEL_AUDIT_SQL = f"""
+WITH {TICKS_CTE_SQL},
+p AS (SELECT file_name, "Price", "Behaviour",
+             lag("Price") OVER (PARTITION BY file_name ORDER BY line_no) AS prev FROM ticks)
+SELECT file_name, count(*) AS ticks,
+       count(*) FILTER (WHERE "Price" IS NOT NULL AND prev IS NOT NULL) AS compared,
+       count(*) FILTER (WHERE ("Price" > prev AND "Behaviour" = 'Down') OR ("Price" < prev AND "Behaviour" = 'Up')) AS contradictions,
+       count(*) FILTER (WHERE "Price" <> prev AND "Behaviour" = 'Same') AS restarts
+FROM p GROUP BY file_name
+"""
