@@ -5,9 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows
 from tidemark.plans import quotes
 from tidemark.schemas import TICK_FOLDER_SCHEMA, TICK_SCHEMA
 from tidemark.sinks.files import append_json, append_ticks, console_writer, show

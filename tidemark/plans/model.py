@@ -99,7 +99,7 @@ def train_and_score(rows: DataFrame, hold_out_share: float = HOLD_OUT_SHARE) ->
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=features, outputCol="features"),
-            LogisticRegression(labelCol="target", family="multinomial", maxIter=50, regParam=0.001),
+            LogisticRegression(labelCol="target", family="multinomial", maxIter=25, tol=1e-4, regParam=0.001),
         ]
     )
     model = pipeline.fit(train)
