@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 from tests.conftest import TABLES, assert_same_rows
@@ -156,3 +157,46 @@ def test_windowed_word_count_emits_closed_windows_once(spark, scratch):
     # Hours 10, 11 and 13 are closed by the watermark (16:00 - 30 min); hours 15 and 16 are still open.
     # The 10:10 line still finds its hour open and counts; the 13:45 line comes after hour 13 was emitted.
     assert got == [(10, "a", 3), (10, "b", 1), (10, "late", 1), (11, "b", 2), (13, "c", 1)]
+
+
+def test_invoice_files_one_file_per_batch_survive_restart(spark, small_tables_dir, small_duck, scratch):
+    import shutil
+
+    from tidemark.schemas import INVOICE_SCHEMA
+    from tidemark.sources.streams import read_json_stream
+
+    invoices = spark.read.parquet(f"{small_tables_dir}/invoices.parquet")
+    holding = os.path.join(scratch, "holding")
+    (
+        invoices.withColumn("_chunk", (F.col("source_line") % 3).cast("int"))
+        .coalesce(1)
+        .select(*INVOICE_SCHEMA.fieldNames(), "_chunk")
+        .write.partitionBy("_chunk")
+        .json(holding)
+    )
+    source = os.path.join(scratch, "in")
+    os.makedirs(source)
+
+    def release(i):
+        for j, f in enumerate(sorted(os.listdir(os.path.join(holding, f"_chunk={i}")))):
+            if f.endswith(".json"):
+                dest = os.path.join(source, f"invoices-{i}-{j}.json")
+                shutil.copyfile(os.path.join(holding, f"_chunk={i}", f), dest)
+                os.utime(dest, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    release(0)
+    release(1)
+    q = run_available(jobs.invoice_files(read_json_stream(spark, source, INVOICE_SCHEMA, 1), out, ckpt))
+    assert q.lastProgress["numInputRows"] > 0
+    release(2)
+    run_available(jobs.invoice_files(read_json_stream(spark, source, INVOICE_SCHEMA, 1), out, ckpt))
+    assert_same_rows(streams.read_flat_output(spark, out), small_duck, invoices_sql())
+    committed = [f for f in os.listdir(os.path.join(out, "_spark_metadata")) if not f.startswith(".")]
+    assert len(committed) == 3  # one micro-batch per file
+
+
+def invoices_sql():
+    from tidemark.plans.invoices import INVOICE_FLATTEN_SQL
+
+    return INVOICE_FLATTEN_SQL
