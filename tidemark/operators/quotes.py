@@ -62,12 +62,13 @@ def with_quote_price(responses: DataFrame, currency: str = "usd") -> DataFrame:
 def extract_quotes(responses: DataFrame, currency: str = "usd", distinct: bool = True) -> DataFrame:
     """Valid readings: one row per seq with ``seq, asset, fetched_at, price``.
 
-    Responses landed twice are the same row, so they are collapsed on
-    ``seq`` after the cheap filter, when the data is smallest.
+    Responses landed twice are the same row, so they are collapsed after
+    the cheap filter, when the data is smallest; a plain ``distinct`` on the
+    narrow reading keeps the de-duplication a hash aggregate.
     """
     polled = responses.where(F.col("status") == 200).select("seq", "asset", "fetched_at", "body")
     readings = _with_price(polled, currency).where(F.col("price").isNotNull()).drop("body")
-    return readings.dropDuplicates(["seq"]) if distinct else readings
+    return readings.distinct() if distinct else readings
 
 
 def extract_all_currencies(responses: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def extract_all_currencies(responses: DataFrame) -> DataFrame:
     return (
         entries.select("seq", "asset", "currency", "fetched_at", finite_number(F.col("_text")).alias("price"))
         .where(F.col("price").isNotNull())
-        .dropDuplicates(["seq", "currency"])
+        .distinct()
     )
 
 

@@ -115,7 +115,8 @@ def asset_hourly_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quote_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per asset and UTC hour: polls, successes and failures by kind."""
-    polls = with_quote_price(_responses(spark, tables_dir).dropDuplicates(["seq"]))
+    landed = _responses(spark, tables_dir).select("seq", "asset", "fetched_at", "status", "body").distinct()
+    polls = with_quote_price(landed)
     kind = F.col("kind")
     return polls.groupBy("asset", hour_start("fetched_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("polls"),
@@ -168,7 +169,7 @@ def late_landing_report(spark: SparkSession, tables_dir: str, seq_bucket: int =
     landing order is computed per (asset, seq range) and carried across
     ranges through the small table of per-range maxima.
     """
-    responses = _responses(spark, tables_dir).select("seq", "asset", "fetched_at").dropDuplicates(["seq"])
+    responses = _responses(spark, tables_dir).select("seq", "asset", "fetched_at").distinct()
     b = F.floor(F.col("seq") / F.lit(seq_bucket))
     staged = responses.withColumn("_bucket", b)
     inner = Window.partitionBy("asset", "_bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)

@@ -22,7 +22,7 @@ from tidemark.operators.ticks import (
     with_event_time,
 )
 from tidemark.schemas import TICK_SCHEMA_FRACTIONAL
-from tidemark.workspace import read_table
+from tidemark.workspace import materialize, read_table
 
 REPORT_COLUMNS = ("StartTime", "EndTime", "Average_price", "Ups", "Downs")
 
@@ -145,7 +145,8 @@ def tick_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from tidemark.operators.series import previous_values
 
-    ticks = parse_tick_lines(tick_lines(spark, tables_dir), keep=("line_id", "file_name", "line_no"))
+    parsed = parse_tick_lines(tick_lines(spark, tables_dir), keep=("line_id", "file_name", "line_no"))
+    ticks = materialize(parsed.select("file_name", "line_no", "Behaviour", "Price"), "tick_label_audit")
     with_prev = previous_values(
         ticks,
         keys=["file_name"],

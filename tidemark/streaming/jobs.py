@@ -220,7 +220,7 @@ def quote_failure_monitor(
     def each_batch(batch: DataFrame, epoch: int) -> None:
         previous_mark = high_water.read_before(epoch)
         mark = previous_mark.agg(F.max("max_seq")).first()[0]
-        fresh = batch.dropDuplicates(["seq"])
+        fresh = batch.select("seq", "asset", "fetched_at", "status", "body").distinct()
         if mark is not None:
             fresh = fresh.where(F.col("seq") > F.lit(mark))
         fresh = fresh.persist()
