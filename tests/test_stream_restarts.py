@@ -200,3 +200,14 @@ def invoices_sql():
     from tidemark.plans.invoices import INVOICE_FLATTEN_SQL
 
     return INVOICE_FLATTEN_SQL
+
+
+def test_state_versions_are_pruned_but_replay_base_kept(spark, small_tables_dir, small_duck, scratch):
+    feed = _feed(spark, small_tables_dir, scratch, "invoices", ["file_time", "source_file", "source_line"], chunks=4)
+    path = os.path.join(scratch, "current")
+    table = EpochTable(spark, path, jobs.INVOICE_VERSION_SCHEMA, keep_versions=2)
+    feed.release(4)
+    run_available(jobs.invoice_upsert(read_parquet_stream(spark, feed.source, feed.schema, 1), table, os.path.join(scratch, "ckpt")))
+    versions = sorted(f for f in os.listdir(path) if f.startswith("epoch="))
+    assert [v.split("-")[0] for v in versions] == ["epoch=000000000002", "epoch=000000000003"]
+    assert_same_rows(table.read_latest(), small_duck, streams.STREAM_INVOICE_UPSERT_SQL)

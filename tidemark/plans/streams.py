@@ -52,7 +52,7 @@ def stream_invoice_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running token counts over the streamed feed; the last whole-table snapshot."""
     run = new_run_dir(spark, "stream_word_count")
-    table = EpochTable(spark, f"{run}/counts", _schema(spark, WORD_COUNT_SCHEMA))
+    table = EpochTable(spark, f"{run}/counts", _schema(spark, WORD_COUNT_SCHEMA), keep_versions=2)
     source = read_table_stream(spark, tables_dir, "text_lines")
     run_available(jobs.word_count(source, table, f"{run}/checkpoint"), "word_count")
     return table.read_latest()
@@ -70,7 +70,7 @@ def stream_word_count_by_window(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_tick_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten-minute tick report kept over the streamed tick lines."""
     run = new_run_dir(spark, "stream_tick_window_report")
-    table = EpochTable(spark, f"{run}/report", _schema(spark, TICK_REPORT_SCHEMA))
+    table = EpochTable(spark, f"{run}/report", _schema(spark, TICK_REPORT_SCHEMA), keep_versions=2)
     source = read_table_stream(spark, tables_dir, "tick_lines")
     run_available(jobs.tick_window_report(source, table, f"{run}/checkpoint"), "tick_window_report")
     return table.read_latest()
@@ -90,7 +90,7 @@ def stream_collect_then_report(spark: SparkSession, tables_dir: str) -> DataFram
     """Quotes labelled as they land, with the per-asset ten-minute report kept current."""
     run = new_run_dir(spark, "stream_collect_then_report")
     ticks = EpochTable(spark, f"{run}/ticks", jobs.STORED_TICK_SCHEMA, fmt="json")
-    report = EpochTable(spark, f"{run}/report", jobs.REPORT_STATE_SCHEMA)
+    report = EpochTable(spark, f"{run}/report", jobs.REPORT_STATE_SCHEMA, keep_versions=2)
     source = read_table_stream(spark, tables_dir, "quote_responses")
     run_available(jobs.collect_then_report(source, ticks, report, f"{run}/checkpoint"), "collect_then_report")
     return jobs.report_from_state(report.read_latest())
@@ -99,8 +99,8 @@ def stream_collect_then_report(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_quote_failure_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polls, successes and failures per asset and ten-minute window, kept over the stream."""
     run = new_run_dir(spark, "stream_quote_failure_monitor")
-    counts = EpochTable(spark, f"{run}/counts", jobs.POLL_COUNT_SCHEMA)
-    marks = EpochTable(spark, f"{run}/high_water", jobs.HIGH_WATER_SCHEMA)
+    counts = EpochTable(spark, f"{run}/counts", jobs.POLL_COUNT_SCHEMA, keep_versions=2)
+    marks = EpochTable(spark, f"{run}/high_water", jobs.HIGH_WATER_SCHEMA, keep_versions=2)
     source = read_table_stream(spark, tables_dir, "quote_responses")
     run_available(jobs.quote_failure_monitor(source, counts, marks, f"{run}/checkpoint"), "quote_failure_monitor")
     return counts.read_latest().select(
@@ -111,7 +111,7 @@ def stream_quote_failure_monitor(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_invoice_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current invoice versions kept up to date as invoice records stream in."""
     run = new_run_dir(spark, "stream_invoice_upsert")
-    table = EpochTable(spark, f"{run}/current", jobs.INVOICE_VERSION_SCHEMA)
+    table = EpochTable(spark, f"{run}/current", jobs.INVOICE_VERSION_SCHEMA, keep_versions=2)
     source = read_table_stream(spark, tables_dir, "invoices")
     run_available(jobs.invoice_upsert(source, table, f"{run}/checkpoint"), "invoice_upsert")
     return table.read_latest()
@@ -120,7 +120,7 @@ def stream_invoice_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_message_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, decoded invoices and line rows per ten-minute window of append time."""
     run = new_run_dir(spark, "stream_message_window_counts")
-    table = EpochTable(spark, f"{run}/counts", _schema(spark, MESSAGE_WINDOW_SCHEMA))
+    table = EpochTable(spark, f"{run}/counts", _schema(spark, MESSAGE_WINDOW_SCHEMA), keep_versions=2)
     source = read_table_stream(spark, tables_dir, "invoice_messages")
     run_available(jobs.message_window_counts(source, table, f"{run}/checkpoint"), "message_window_counts")
     return table.read_latest()
@@ -129,7 +129,7 @@ def stream_message_window_counts(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line rows, quantity and value per store and hour, kept over the message stream."""
     run = new_run_dir(spark, "stream_store_sales")
-    table = EpochTable(spark, f"{run}/sales", _schema(spark, STORE_SALES_SCHEMA))
+    table = EpochTable(spark, f"{run}/sales", _schema(spark, STORE_SALES_SCHEMA), keep_versions=2)
     source = read_table_stream(spark, tables_dir, "invoice_messages")
     run_available(jobs.store_sales(source, table, f"{run}/checkpoint"), "store_sales")
     return table.read_latest()

@@ -26,11 +26,20 @@ _EPOCH_DIR = re.compile(r"^epoch=(\d+)-[0-9a-f]+$")
 class EpochTable:
     """A folder of per-epoch table versions."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        fmt: str = "parquet",
+        keep_versions: int | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.fmt = fmt
+        self.keep_versions = keep_versions
+        self._written: list[tuple[int, str]] = []
 
     def _committed(self) -> list[tuple[int, str]]:
         fs = HadoopFs(self.spark, self.path)
@@ -42,8 +51,17 @@ class EpochTable:
         return sorted(found)
 
     def write(self, df: DataFrame, epoch: int) -> None:
-        """Write the version of ``epoch``."""
-        df.write.format(self.fmt).save(f"{self.path}/epoch={epoch:012d}-{uuid.uuid4().hex[:12]}")
+        """Write the version of ``epoch``, then drop this table's own versions no longer needed."""
+        folder = f"{self.path}/epoch={epoch:012d}-{uuid.uuid4().hex[:12]}"
+        df.write.format(self.fmt).save(folder)
+        self._written.append((epoch, folder))
+        if self.keep_versions:
+            oldest_needed = epoch - max(self.keep_versions - 1, 1)
+            fs = HadoopFs(self.spark, self.path)
+            stale = [(e, f) for e, f in self._written if e < oldest_needed]
+            for _, f in stale:
+                fs.delete_tree(f)
+            self._written = [(e, f) for e, f in self._written if e >= oldest_needed]
 
     def read_before(self, epoch: int) -> DataFrame:
         """The newest committed version older than ``epoch``; an empty table if none."""

@@ -82,6 +82,9 @@ class HadoopFs:
         finally:
             out.close()
 
+    def delete_tree(self, path: str) -> None:
+        self.fs.delete(self._path_cls(path), True)
+
     def set_times(self, path: str, mtime_ms: int) -> None:
         self.fs.setTimes(self._path_cls(path), int(mtime_ms), -1)
 
