@@ -42,18 +42,22 @@ def _run_twice(spark, feed, build, first=2):
 
 def test_quotes_to_ticks_survives_restart(spark, small_tables_dir, small_duck, scratch):
     feed = _feed(spark, small_tables_dir, scratch, "quote_responses", ["seq"], chunks=5)
-    out, ckpt = os.path.join(scratch, "ticks"), os.path.join(scratch, "ckpt")
-    _run_twice(spark, feed, lambda s: jobs.quotes_to_ticks(s, out, ckpt))
-    got = spark.read.schema(jobs.STORED_TICK_SCHEMA).json(out).select("seq", "asset", "Timestamp", "Behaviour", "Price")
+    ticks = EpochTable(spark, os.path.join(scratch, "ticks"), jobs.STORED_TICK_SCHEMA, fmt="json", partition_by=("asset",))
+    state = EpochTable(spark, os.path.join(scratch, "state"), jobs.LABEL_STATE_SCHEMA, keep_versions=2)
+    ckpt = os.path.join(scratch, "ckpt")
+    _run_twice(spark, feed, lambda s: jobs.quotes_to_ticks(s, ticks, state, ckpt))
+    got = ticks.read_log().select("seq", "asset", "Timestamp", "Behaviour", "Price")
     assert_same_rows(got, small_duck, streams.STREAM_QUOTES_TO_TICKS_SQL)
+    assert os.path.isdir(os.path.join(scratch, "ticks", sorted(os.listdir(os.path.join(scratch, "ticks")))[-1]))
 
 
 def test_collect_then_report_survives_restart(spark, small_tables_dir, small_duck, scratch):
     feed = _feed(spark, small_tables_dir, scratch, "quote_responses", ["seq"], chunks=5)
     ticks = EpochTable(spark, os.path.join(scratch, "ticks"), jobs.STORED_TICK_SCHEMA, fmt="json")
+    state = EpochTable(spark, os.path.join(scratch, "state"), jobs.LABEL_STATE_SCHEMA, keep_versions=2)
     report = EpochTable(spark, os.path.join(scratch, "report"), jobs.REPORT_STATE_SCHEMA)
     ckpt = os.path.join(scratch, "ckpt")
-    _run_twice(spark, feed, lambda s: jobs.collect_then_report(s, ticks, report, ckpt))
+    _run_twice(spark, feed, lambda s: jobs.collect_then_report(s, ticks, state, report, ckpt))
     assert_same_rows(jobs.report_from_state(report.read_latest()), small_duck, streams.STREAM_COLLECT_THEN_REPORT_SQL)
     logged = ticks.read_log().select("seq", "asset", "Timestamp", "Behaviour", "Price")
     assert_same_rows(logged, small_duck, streams.STREAM_QUOTES_TO_TICKS_SQL)

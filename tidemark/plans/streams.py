@@ -77,22 +77,25 @@ def stream_tick_window_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_quotes_to_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quotes labelled as they land and appended as JSON ticks; the tick folder read back."""
+    """Quotes labelled as they land and appended as JSON ticks; the tick log read back."""
     run = new_run_dir(spark, "stream_quotes_to_ticks")
+    ticks = EpochTable(spark, f"{run}/ticks", jobs.STORED_TICK_SCHEMA, fmt="json", partition_by=("asset",))
+    state = EpochTable(spark, f"{run}/label_state", jobs.LABEL_STATE_SCHEMA, keep_versions=2)
     source = read_table_stream(spark, tables_dir, "quote_responses")
-    run_available(jobs.quotes_to_ticks(source, f"{run}/ticks", f"{run}/checkpoint"), "quotes_to_ticks")
-    return spark.read.schema(jobs.STORED_TICK_SCHEMA).json(f"{run}/ticks").select(
-        "seq", "asset", "Timestamp", "Behaviour", "Price"
-    )
+    run_available(jobs.quotes_to_ticks(source, ticks, state, f"{run}/checkpoint"), "quotes_to_ticks")
+    return ticks.read_log().select("seq", "asset", "Timestamp", "Behaviour", "Price")
 
 
 def stream_collect_then_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quotes labelled as they land, with the per-asset ten-minute report kept current."""
     run = new_run_dir(spark, "stream_collect_then_report")
-    ticks = EpochTable(spark, f"{run}/ticks", jobs.STORED_TICK_SCHEMA, fmt="json")
+    ticks = EpochTable(spark, f"{run}/ticks", jobs.STORED_TICK_SCHEMA, fmt="json", partition_by=("asset",))
+    state = EpochTable(spark, f"{run}/label_state", jobs.LABEL_STATE_SCHEMA, keep_versions=2)
     report = EpochTable(spark, f"{run}/report", jobs.REPORT_STATE_SCHEMA, keep_versions=2)
     source = read_table_stream(spark, tables_dir, "quote_responses")
-    run_available(jobs.collect_then_report(source, ticks, report, f"{run}/checkpoint"), "collect_then_report")
+    run_available(
+        jobs.collect_then_report(source, ticks, state, report, f"{run}/checkpoint"), "collect_then_report"
+    )
     return jobs.report_from_state(report.read_latest())
 
 

@@ -33,12 +33,14 @@ class EpochTable:
         schema: T.StructType,
         fmt: str = "parquet",
         keep_versions: int | None = None,
+        partition_by: tuple[str, ...] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.fmt = fmt
         self.keep_versions = keep_versions
+        self.partition_by = partition_by
         self._written: list[tuple[int, str]] = []
 
     def _committed(self) -> list[tuple[int, str]]:
@@ -53,7 +55,10 @@ class EpochTable:
     def write(self, df: DataFrame, epoch: int) -> None:
         """Write the version of ``epoch``, then drop this table's own versions no longer needed."""
         folder = f"{self.path}/epoch={epoch:012d}-{uuid.uuid4().hex[:12]}"
-        df.write.format(self.fmt).save(folder)
+        writer = df.write.format(self.fmt)
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.save(folder)
         self._written.append((epoch, folder))
         if self.keep_versions:
             oldest_needed = epoch - max(self.keep_versions - 1, 1)
@@ -68,7 +73,8 @@ class EpochTable:
         older = [name for e, name in self._committed() if e < epoch]
         if not older:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).format(self.fmt).load(f"{self.path}/{older[-1]}")
+        reader = self.spark.read.format(self.fmt).schema(self.schema)
+        return reader.load(f"{self.path}/{older[-1]}").select(*self.schema.fieldNames())
 
     def read_latest(self) -> DataFrame:
         """The newest committed version; an empty table if none."""
@@ -82,4 +88,5 @@ class EpochTable:
         if not chosen:
             return self.spark.createDataFrame([], self.schema)
         paths = [f"{self.path}/{chosen[e]}" for e in sorted(chosen)]
-        return self.spark.read.schema(self.schema).format(self.fmt).load(paths)
+        reader = self.spark.read.format(self.fmt).schema(self.schema).option("basePath", self.path)
+        return reader.load(paths).select(*self.schema.fieldNames())

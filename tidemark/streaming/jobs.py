@@ -13,7 +13,8 @@ restarts.
   result table after every batch (``complete`` mode), written as one
   snapshot per epoch.
 * Merges that need the previous result (current invoice versions, de-duplicated
-  poll counts, a report fed by labelled ticks) keep an epoch-versioned table
+  poll counts, the last price per asset for labels, a report fed by labelled
+  ticks) keep an epoch-versioned table
   in ``foreachBatch``: each batch reads the version before it and writes the
   next, so a replayed batch recomputes the same version.
 """
@@ -37,7 +38,7 @@ from tidemark.operators.ticks import parse_tick_lines, window_report, with_event
 from tidemark.plans.messages import flatten_messages
 from tidemark.sinks.files import check_output_for_checkpoint, json_stream_writer
 from tidemark.streaming.epochs import EpochTable
-from tidemark.streaming.labels import label_in_landing_order
+from tidemark.streaming.labels import LABEL_STATE_SCHEMA, label_batch, next_state
 
 INVOICE_VERSION_SCHEMA = T.StructType(
     [
@@ -146,12 +147,25 @@ def tick_window_report(
     return _snapshots(window_report(ticks, duration), table, checkpoint)
 
 
-def quotes_to_ticks(responses: DataFrame, tick_folder: str, checkpoint: str) -> DataStreamWriter:
-    """Label quotes as they land and append them as JSON ticks, one folder per asset."""
-    labelled = label_in_landing_order(extract_quotes(responses, distinct=False))
-    ticks = to_ticks(labelled)
-    check_output_for_checkpoint(responses.sparkSession, tick_folder, checkpoint)
-    return json_stream_writer(ticks, tick_folder, checkpoint).partitionBy("asset")
+def quotes_to_ticks(
+    responses: DataFrame, ticks: EpochTable, state: EpochTable, checkpoint: str
+) -> DataStreamWriter:
+    """Label quotes as they land and append them as JSON ticks, one folder per asset and batch.
+
+    The last labelled price per asset is carried in ``state``; each batch's
+    ticks form one committed entry of the ``ticks`` log.
+    """
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        previous = state.read_before(epoch)
+        labelled = label_batch(extract_quotes(batch, distinct=False), previous).persist()
+        try:
+            ticks.write(to_ticks(labelled), epoch)
+            state.write(next_state(previous, labelled), epoch)
+        finally:
+            labelled.unpersist()
+
+    return responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
 
 
 def _report_partials(ticks: DataFrame, width_seconds: int) -> DataFrame:
@@ -170,26 +184,33 @@ def _merge_counts(previous: DataFrame, partial: DataFrame, keys: Sequence[str])
 
 
 def collect_then_report(
-    responses: DataFrame, ticks: EpochTable, report: EpochTable, checkpoint: str, width_seconds: int = 600
+    responses: DataFrame,
+    ticks: EpochTable,
+    state: EpochTable,
+    report: EpochTable,
+    checkpoint: str,
+    width_seconds: int = 600,
 ) -> DataStreamWriter:
     """Label quotes as they land, log the ticks and keep the per-asset window report current.
 
-    The labelled batch is persisted: it feeds both the tick log and the
-    report, and must not run the stateful labelling twice.
+    The labelled batch is persisted: it feeds the tick log, the label state
+    and the report.
     """
-    labelled = label_in_landing_order(extract_quotes(responses, distinct=False))
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        stored = to_ticks(batch).persist()
+        previous = state.read_before(epoch)
+        labelled = label_batch(extract_quotes(batch, distinct=False), previous).persist()
         try:
+            stored = to_ticks(labelled)
             ticks.write(stored, epoch)
             timed = stored.withColumn("event_time", parse_event_time(F.col("Timestamp")))
             partial = _report_partials(timed, width_seconds)
             report.write(_merge_counts(report.read_before(epoch), partial, ["asset", "window_start"]), epoch)
+            state.write(next_state(previous, labelled), epoch)
         finally:
-            stored.unpersist()
+            labelled.unpersist()
 
-    return labelled.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    return responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
 
 
 def report_from_state(state: DataFrame, width_seconds: int = 600) -> DataFrame:

@@ -1,71 +1,66 @@
-"""Keyed state for labelling quotes as they land.
+"""Labelling quotes as they land, with the last price per asset carried across micro-batches.
 
-Streams reject ``lag``, so each asset keeps one small state row (the last
-labelled seq and its price) in Spark's checkpointed state store.  Rows of
-one micro-batch arrive per asset in chunks and unsorted; they are combined,
-sorted by seq and labelled against the state.  A seq not above the stored
-one (a copy landed again) is skipped, so the labels do not depend on where
-the micro-batches are cut or on restarts.  One asset is one task per
-micro-batch; the batch size limits of the source bound its work.
+Streams reject ``lag``, so each micro-batch is labelled as a table: inside the
+batch, every valid reading takes the previous reading of its asset in seq
+(landing) order from the bucketed ``previous_values`` operator, which spreads
+a hot asset over many tasks.  The first reading of an asset in the batch
+takes the asset's last labelled price from a small state table (one row per
+asset: last seq and last price), kept as an epoch-versioned table so that a
+replayed batch starts from the same state.  Readings whose seq is not above
+the stored one (copies landed again) are skipped, so the labels do not
+depend on where the micro-batches are cut or on restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tidemark.functions import DOWN, SAME, UP
+from pyspark.sql import types as T
 
-STATE_SCHEMA = "last_seq long, last_price double"
-LABELLED_SCHEMA = "asset string, seq long, fetched_us long, price double, prev_price double, Behaviour string"
+from tidemark.functions import direction
+from tidemark.operators.series import previous_values
 
+LABEL_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("asset", T.StringType()),
+        T.StructField("last_seq", T.LongType()),
+        T.StructField("last_price", T.DoubleType()),
+    ]
+)
 
-def _label_landings(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.sort_values("seq", kind="stable").drop_duplicates("seq")
-    last_seq, last_price = state.get if state.exists else (None, None)
-    if last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    if rows.empty:
-        return
-    prices = rows["price"].to_numpy(dtype="float64")
-    prev = np.empty_like(prices)
-    prev[0] = np.nan if last_price is None else last_price
-    prev[1:] = prices[:-1]
-    labels = np.where(np.isnan(prev) | (prices == prev), SAME, np.where(prices > prev, UP, DOWN))
-    state.update((int(rows["seq"].iloc[-1]), float(prices[-1])))
-    yield pd.DataFrame(
-        {
-            "asset": key[0],
-            "seq": rows["seq"].to_numpy(),
-            "fetched_us": rows["fetched_us"].to_numpy(),
-            "price": prices,
-            "prev_price": prev,
-            "Behaviour": labels,
-        }
-    )
+SEQ_BUCKET = 1 << 16
 
 
-def label_in_landing_order(readings: DataFrame) -> DataFrame:
-    """Label a stream of valid readings against the previous landed reading of the same asset.
+def label_batch(readings: DataFrame, state: DataFrame, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
+    """Label one batch of valid readings (``seq, asset, fetched_at, price``) in landing order.
 
-    Input columns: ``seq, asset, fetched_at, price``.  Output adds
-    ``prev_price`` and ``Behaviour`` and keeps ``fetched_at``.
+    ``state`` holds the last labelled seq and price per asset from earlier
+    batches.  The result adds ``prev_price`` and ``Behaviour``.
     """
-    staged = readings.select("asset", "seq", F.unix_micros("fetched_at").alias("fetched_us"), "price")
-    labelled = staged.groupBy("asset").applyInPandasWithState(
-        _label_landings, LABELLED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    known = readings.join(state, "asset", "left")
+    fresh = known.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
+    with_prev = previous_values(
+        fresh,
+        keys=["asset"],
+        order=["seq"],
+        values=["price"],
+        bucket=F.floor(F.col("seq") / F.lit(seq_bucket)),
+        drop_repeats=True,
     )
-    return labelled.select(
+    prev_price = F.coalesce(F.col("prev_price"), F.col("last_price"))
+    return with_prev.select(
         "seq",
         "asset",
-        F.timestamp_micros("fetched_us").alias("fetched_at"),
+        "fetched_at",
         "price",
-        F.when(~F.isnan("prev_price"), F.col("prev_price")).alias("prev_price"),
-        "Behaviour",
+        prev_price.alias("prev_price"),
+        direction(F.col("price"), prev_price).alias("Behaviour"),
     )
+
+
+def next_state(state: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The state after a batch: per asset, the seq and price of its last labelled reading."""
+    latest = labelled.select("asset", F.col("seq").alias("last_seq"), F.col("price").alias("last_price"))
+    both = state.unionByName(latest)
+    merged = both.groupBy("asset").agg(F.max_by(F.struct("last_seq", "last_price"), F.col("last_seq")).alias("s"))
+    return merged.select("asset", "s.last_seq", "s.last_price")
