@@ -167,3 +167,16 @@ def test_streaks_match_brute_force_on_random_series(spark):
         bucket=hour_start("fetched_at"),
     ).collect()
     assert {r.asset: (r.longest_up, r.longest_down) for r in got} == want
+
+
+def test_quotes_to_ticks_appends_json_ticks_per_asset(spark, tables_dir, scratch):
+    import os
+
+    folder = os.path.join(scratch, "ticks")
+    first = quotes.quotes_to_ticks(spark, tables_dir, folder)
+    assert sorted(os.listdir(folder))[0].startswith("asset=") or "_SUCCESS" in os.listdir(folder)
+    n = first.count()
+    quotes.quotes_to_ticks(spark, tables_dir, folder)
+    stored = spark.read.schema("Timestamp string, Behaviour string, Price int, asset string").json(folder)
+    assert stored.count() == 2 * n
+    assert set(spark.read.json(folder).columns) == {"Timestamp", "Behaviour", "Price", "asset"}

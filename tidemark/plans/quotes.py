@@ -56,14 +56,28 @@ def quote_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_quotes(_responses(spark, tables_dir))
 
 
-def quotes_to_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def derive_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid readings as stored ticks: UTC second text time, label, whole price."""
     return to_ticks(labelled_readings(spark, tables_dir))
 
 
+def quotes_to_ticks(spark: SparkSession, tables_dir: str, tick_folder: str | None = None) -> DataFrame:
+    """Ticks of the quote responses, appended to a tick folder and returned with their seq.
+
+    The ticks are appended as ``{Timestamp, Behaviour, Price}`` JSON lines,
+    one sub-folder per asset, to ``tick_folder`` (a fresh run folder when not
+    given); files already there stay untouched.  They are computed once and
+    written to the run folder first, so the append and the returned rows
+    share one computation.
+    """
+    ticks = materialize(derive_ticks(spark, tables_dir), "quote_ticks")
+    append_ticks(ticks, tick_folder or new_run_dir(spark, "quotes_to_ticks") + "/ticks")
+    return ticks
+
+
 def collect_ticks(spark: SparkSession, tables_dir: str, tick_folder: str) -> str:
     """Append the ticks of the quote responses to a tick folder, one sub-folder per asset."""
-    append_ticks(quotes_to_ticks(spark, tables_dir), tick_folder)
+    append_ticks(derive_ticks(spark, tables_dir), tick_folder)
     return tick_folder
 
 
