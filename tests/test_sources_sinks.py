@@ -10,7 +10,7 @@ from tidemark.plans import quotes
 from tidemark.schemas import TICK_FOLDER_SCHEMA, TICK_SCHEMA
 from tidemark.sinks.files import append_json, append_ticks, console_writer, show
 from tidemark.sources.json_files import MissingInputError, infer_schema, read_json, read_tick_files
-from tidemark.sources.streams import read_json_stream, read_topic
+from tidemark.sources.streams import read_invoice_files, read_topic
 from tidemark.streaming import jobs
 from tidemark.streaming.runner import run_available
 
@@ -83,7 +83,7 @@ def test_inferred_schema_stream_and_source_cleanup(spark, scratch):
     _write_lines(os.path.join(folder, "f2.json"), [rec.replace('"A"', '"B"')])
     schema = infer_schema(spark, folder)
     assert dict((f.name, f.dataType.simpleString()) for f in schema.fields)["CreatedTime"] == "bigint"
-    stream = read_json_stream(spark, folder, schema, max_files_per_trigger=1, clean_source="delete")
+    stream = read_invoice_files(spark, folder, infer_schema=True, clean_source="delete")
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     run_available(jobs.invoice_files(stream, out, ckpt))
     rows = spark.read.json(out).select("InvoiceNumber", "ItemQty").collect()

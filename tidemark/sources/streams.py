@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark.schemas import INVOICE_SCHEMA
+from tidemark.sources.json_files import infer_schema as infer_folder_schema
 from tidemark.workspace import table_path
 
 
@@ -103,3 +105,21 @@ def read_topic(
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load()
+
+
+def read_invoice_files(
+    spark: SparkSession,
+    folder: str,
+    infer_schema: bool = False,
+    max_files_per_trigger: int | None = 1,
+    clean_source: str | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Stream invoice JSON files with the declared invoice schema, one new file per micro-batch.
+
+    With ``infer_schema`` the schema is inferred once from the files present
+    now instead (whole numbers then read as ``bigint``, and fields seen in no
+    file are absent; flattening fills those with nulls).
+    """
+    schema = infer_folder_schema(spark, folder) if infer_schema else INVOICE_SCHEMA
+    return read_json_stream(spark, folder, schema, max_files_per_trigger, clean_source, archive_dir)
