@@ -215,3 +215,23 @@ def test_state_versions_are_pruned_but_replay_base_kept(spark, small_tables_dir,
     versions = sorted(f for f in os.listdir(path) if f.startswith("epoch="))
     assert [v.split("-")[0] for v in versions] == ["epoch=000000000002", "epoch=000000000003"]
     assert_same_rows(table.read_latest(), small_duck, streams.STREAM_INVOICE_UPSERT_SQL)
+
+
+def test_processing_time_trigger_runs_until_stopped(spark, small_tables_dir, scratch):
+    from tidemark.streaming.runner import start
+
+    feed = _feed(spark, small_tables_dir, scratch, "text_lines", ["line_id"], chunks=2)
+    feed.release(1)
+    table = EpochTable(spark, os.path.join(scratch, "counts"), spark.createDataFrame([], streams.WORD_COUNT_SCHEMA).schema)
+    src = read_parquet_stream(spark, feed.source, feed.schema, max_files_per_trigger=1)
+    query = start(jobs.word_count(src, table, os.path.join(scratch, "ckpt")), name="word_count_live", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        first = table.read_latest().agg(F.sum("count")).first()[0]
+        feed.release(2)
+        query.processAllAvailable()
+        second = table.read_latest().agg(F.sum("count")).first()[0]
+    finally:
+        query.stop()
+    assert query.name == "word_count_live"
+    assert 0 < first < second
