@@ -235,3 +235,13 @@ def test_processing_time_trigger_runs_until_stopped(spark, small_tables_dir, scr
         query.stop()
     assert query.name == "word_count_live"
     assert 0 < first < second
+
+
+def test_report_state_without_prices_gives_null_average(spark):
+    import datetime as dt
+
+    state = spark.createDataFrame(
+        [("a", dt.datetime(2026, 3, 1, 23, 50), 0, 0, 1, 0)], jobs.REPORT_STATE_SCHEMA
+    )
+    row = jobs.report_from_state(state).first()
+    assert (row.StartTime, row.EndTime, row.Average_price, row.Ups) == ("23:50", "00:00", None, 1)

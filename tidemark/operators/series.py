@@ -6,10 +6,13 @@ series is cut into buckets (for example hours of its event time) that are
 monotone in the series order.  ``lag`` runs inside each (key, bucket)
 partition; the first row of a bucket takes its previous value from the last
 row of the nearest earlier non-empty bucket, found on the small table of
-per-bucket last rows (one row per key and bucket).  That table is cut
-from the same shuffled partitions as the window, and Spark's adaptive
-planner broadcasts it when its measured size allows, otherwise it is
+per-bucket last rows (one row per key and bucket).  Spark's adaptive
+planner broadcasts that table when its measured size allows, otherwise it is
 joined by sort-merge on the partitioning the window already produced.
+
+The per-bucket table is planned as a second read of the input, so callers
+whose input is costly to compute (parsed payloads) write it once as a
+compact table first.
 """
 
 from __future__ import annotations
@@ -56,8 +59,6 @@ def previous_values(
         F.lead(F.lit(1)).over(inner).isNull().alias("_last_in_bucket"),
         *[F.lag(v).over(inner).alias(f"_lag_{v}") for v in values],
     )
-    # The bucket's last rows come from the same shuffled, sorted partitions,
-    # so Spark reuses the exchange instead of reading the input twice.
     last_rows = lagged.where(F.col("_last_in_bucket")).select(*keys, b, F.struct(*values).alias("_last"))
     across = Window.partitionBy(*keys).orderBy(b)
     carried = last_rows.select(*keys, b, F.lag("_last").over(across).alias("_carried"))

@@ -222,7 +222,7 @@ def report_from_state(state: DataFrame, width_seconds: int = 600) -> DataFrame:
         end.alias("window_end"),
         clock_label(F.col("window_start")).alias("StartTime"),
         clock_label(end).alias("EndTime"),
-        (F.col("price_sum") / F.col("priced")).alias("Average_price"),
+        F.when(F.col("priced") > 0, F.col("price_sum") / F.col("priced")).alias("Average_price"),
         F.col("ups").alias("Ups"),
         F.col("downs").alias("Downs"),
     )
