@@ -2,7 +2,7 @@
 
 Each job takes a Spark session and the folder holding the tables and
 returns a DataFrame.  The SQL constants state the same results for DuckDB
-over the same tables and serve as reference checks.
+over the same tables and serve as checks of the jobs.
 """
 
 from __future__ import annotations
