@@ -102,3 +102,11 @@ def test_report_is_ordered_by_window_start(spark, tables_dir):
     rows = ticks.price_window_report(spark, tables_dir).collect()
     keys = [(r.window_start, r.asset) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_pooled_report_rows_come_in_window_order(spark, tables_dir):
+    first = ticks.window_first_n(spark, tables_dir).collect()
+    starts = [r.window_start for r in first]
+    assert len(first) == 20 and starts == sorted(starts)
+    pooled = ticks.price_window_report_pooled(spark, tables_dir).collect()
+    assert [tuple(r) for r in pooled[:20]] == [tuple(r)[1:] for r in first]
