@@ -137,3 +137,20 @@ labelled_all AS (
     FROM (SELECT *, lag(raw) OVER (PARTITION BY asset, currency ORDER BY fetched_at, seq) AS prev FROM ok)
 )
 """
+
+
+def test_running_counts_to_memory_sink(spark, scratch):
+    from tidemark.sources.streams import read_text_stream
+    from tidemark.streaming.jobs import running_word_counts
+
+    _write_lines(os.path.join(scratch, "lines", "a.txt"), ["red blue red", "Red  blue"])
+    stream = read_text_stream(spark, os.path.join(scratch, "lines"))
+    query = (
+        running_word_counts(stream).writeStream.format("memory").queryName("counts_probe").outputMode("complete").start()
+    )
+    try:
+        query.processAllAvailable()
+        got = {r.palabra: r["count"] for r in spark.sql("SELECT * FROM counts_probe").collect()}
+    finally:
+        query.stop()
+    assert got == {"red": 2, "blue": 2, "Red": 1, "": 1}

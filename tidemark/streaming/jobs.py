@@ -109,10 +109,14 @@ def invoice_messages(envelopes: DataFrame, output: str, checkpoint: str) -> Data
     return json_stream_writer(flatten_messages(envelopes), output, checkpoint)
 
 
+def running_word_counts(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Streaming count of every token over all lines so far (``palabra``, ``count``)."""
+    return tokens(lines, value_col).groupBy("palabra").agg(F.count(F.lit(1)).alias("count"))
+
+
 def word_count(lines: DataFrame, table: EpochTable, checkpoint: str, value_col: str = "value") -> DataStreamWriter:
     """Running count of every token over all lines, re-emitted whole after each batch."""
-    counts = tokens(lines, value_col).groupBy("palabra").agg(F.count(F.lit(1)).alias("count"))
-    return _snapshots(counts, table, checkpoint)
+    return _snapshots(running_word_counts(lines, value_col), table, checkpoint)
 
 
 def word_count_by_window(
