@@ -154,3 +154,11 @@ def test_running_counts_to_memory_sink(spark, scratch):
     finally:
         query.stop()
     assert got == {"red": 2, "blue": 2, "Red": 1, "": 1}
+
+
+def test_socket_reader_is_wired(spark):
+    # Built only: starting it would need a listening port.
+    from tidemark.sources.streams import read_socket_lines
+
+    lines = read_socket_lines(spark, "localhost", 9999)
+    assert lines.isStreaming and lines.columns == ["value"]
