@@ -103,7 +103,10 @@ def train_and_score(rows: DataFrame, hold_out_share: float = HOLD_OUT_SHARE) ->
         ]
     )
     model = pipeline.fit(train)
-    top = train.groupBy("target").count().orderBy(F.col("count").desc(), "target").first()["target"]
+    most_common = train.groupBy("target").count().orderBy(F.col("count").desc(), "target").first()
+    if most_common is None:
+        raise ValueError("no training rows before the hold-out cut; the series are too short to model")
+    top = most_common["target"]
     judged = model.transform(test).select(
         "asset",
         (F.col("prediction") == F.col("target")).cast("int").alias("hit"),
