@@ -18,3 +18,14 @@ def test_run_writes_the_result(spark, small_tables_dir, scratch):
     out = os.path.join(scratch, "top")
     assert main(["run", "top_words", "--tables", small_tables_dir, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 20
+
+
+def test_tick_report_over_tick_files(scratch, capsys):
+    folder = os.path.join(scratch, "ticks")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "run-1.json"), "w", encoding="utf-8") as fh:
+        fh.write('[\n{"Timestamp": "2024-03-01 23:40:00", "Behaviour": "Up", "Price": 100},\n')
+        fh.write('{"Timestamp": "2024-03-01 23:49:59", "Behaviour": "Down", "Price": 103}\n]\n')
+    assert main(["tick-report", "--ticks", folder]) == 0
+    out = capsys.readouterr().out
+    assert "23:40" in out and "101.5" in out
