@@ -110,3 +110,9 @@ def test_pooled_report_rows_come_in_window_order(spark, tables_dir):
     assert len(first) == 20 and starts == sorted(starts)
     pooled = ticks.price_window_report_pooled(spark, tables_dir).collect()
     assert [tuple(r) for r in pooled[:20]] == [tuple(r)[1:] for r in first]
+
+
+def test_trailing_junk_is_not_an_object(spark):
+    rows = ['{"Timestamp": "2024-03-01 23:40:00", "Behaviour": "Up", "Price": 1} junk', '{"Price": 2}']
+    got = [r.line_id for r in parse_tick_lines(_lines(spark, rows)).collect()]
+    assert got == [1]

@@ -14,9 +14,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Text that starts with "{" and ends with "}", white space aside.
+OBJECT_SHAPE_REGEX = r"^\s*\{[\s\S]*\}\s*$"
+
+
+def object_shaped(text) -> Column:
+    """True when the text, trimmed, starts with ``{`` and ends with ``}``.
+
+    Spark's JSON parsers stop after the first value, so ``{"a": 1} junk``
+    would otherwise pass as an object.
+    """
+    return _col(text).rlike(OBJECT_SHAPE_REGEX)
+
+
 def is_json_object(text) -> Column:
-    """True when the text parses as a JSON object, false otherwise (never null)."""
-    return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    """True when the text is a JSON object and nothing else, false otherwise (never null)."""
+    t = _col(text)
+    return F.coalesce(object_shaped(t) & F.json_object_keys(t).isNotNull(), F.lit(False))
 
 
 def trim_json_line(line) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import finite_number, stamp_seconds, whole_price
+from tidemark.functions.jsontext import object_shaped
 from tidemark.operators.common import evaluate_once
 
 KIND_OK = "ok"
@@ -24,7 +25,7 @@ KIND_BAD_BODY = "bad_body"
 
 def asset_quotes(body: Column, asset: Column) -> Column:
     """The asset's currency map of a body, as ``map<string,string>``, or null."""
-    outer = F.from_json(body, "map<string,string>")
+    outer = F.when(object_shaped(body), F.from_json(body, "map<string,string>"))
     return F.from_json(F.try_element_at(outer, asset), "map<string,string>")
 
 
