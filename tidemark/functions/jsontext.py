@@ -14,17 +14,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Text that starts with "{" and ends with "}", white space aside.
-OBJECT_SHAPE_REGEX = r"^\s*\{[\s\S]*\}\s*$"
+# The white-space characters trimmed around JSON text: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+JSON_WHITE_SPACE = " \t\n\r\f\x0b"
 
 
 def object_shaped(text) -> Column:
     """True when the text, trimmed, starts with ``{`` and ends with ``}``.
 
     Spark's JSON parsers stop after the first value, so ``{"a": 1} junk``
-    would otherwise pass as an object.
+    would otherwise pass as an object.  Plain trimming and prefix checks
+    cost far less than a regular expression over long bodies.
     """
-    return _col(text).rlike(OBJECT_SHAPE_REGEX)
+    trimmed = F.btrim(_col(text), F.lit(JSON_WHITE_SPACE))
+    return F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
 
 
 def is_json_object(text) -> Column:
