@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_id, license_scan, ngram_join
+from tidemark.llm import language_id, license_scan, mixing, ngram_join
 from tidemark.workspace import read_table
 
 
@@ -18,6 +18,11 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngram_join.link_similar(read_table(spark, tables_dir, "documents"), width=3, percent=90)
 
 
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a weighted mix of all sources takes of each document."""
+    return mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of each document, learned from the two thirds of the labelled ones that aren't held out."""
     docs = read_table(spark, tables_dir, "documents")

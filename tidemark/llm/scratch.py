@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.workspace import HadoopFs, new_run_dir
@@ -35,7 +35,7 @@ class Scratch:
             HadoopFs(self.spark, path).delete_tree(path)
 
 
-def with_small_side(rows: DataFrame, side: DataFrame, on: list[str], how: str, most: int = 2_000_000) -> DataFrame:
+def with_small_side(rows: DataFrame, side: DataFrame, on: list[str] | Column, how: str, most: int = 2_000_000) -> DataFrame:
     """Join ``rows`` with a narrow ``side``, broadcast only when counted to have at most ``most`` rows.
 
     A larger side is joined by a shuffle; the result is the same.
