@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_id, license_scan, mixing, ngram_join
+from tidemark.llm import language_id, license_scan, mixing, ngram_join, sharding
 from tidemark.workspace import read_table
 
 
@@ -42,3 +42,11 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         labels("base").alias("base_labels"), labels("places").alias("labels"),
         F.coalesce(F.array_max(F.col("places.score")), F.lit(0.0)).alias("score"),
     )
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes, equal texts together."""
+    found = sharding.shard_documents(read_table(spark, tables_dir, "documents"), shards=24)
+    return found.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
