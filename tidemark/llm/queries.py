@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_id, license_scan, mixing, ngram_join, sharding
+from tidemark.llm import language_id, license_scan, mixing, ngram_join, sharding, warc_zip
+from tidemark.llm.scratch import Scratch
 from tidemark.workspace import read_table
 
 
@@ -50,3 +51,12 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to ZIP-packaged web archives and read back from them."""
+    paths = warc_zip.write_archives(read_table(spark, tables_dir, "pages"), Scratch(spark, "archives"))
+    number = lambda uri: F.regexp_extract(uri, r"(-?\d+)$", 1).try_cast("long")
+    return warc_zip.read_archives(paths).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "url"
+    )
