@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_id, license_scan, mixing, ngram_join, sharding, warc_zip
+from tidemark.llm import decontaminate, language_id, license_scan, mixing, nearest, ngram_join, sharding, warc_zip
 from tidemark.llm.scratch import Scratch
 from tidemark.workspace import read_table
 
@@ -60,3 +60,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc_zip.read_archives(paths).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "url"
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places where documents hold a benchmark passage, up to a tenth of it edited."""
+    return decontaminate.find_benchmark(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
