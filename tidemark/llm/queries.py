@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, language_id, license_scan, mixing, nearest, ngram_join, sharding, warc_zip
-from tidemark.llm.scratch import Scratch
+from tidemark.llm import decontaminate, language_id, license_scan, mixing, nearest, ngram_join, sharding, toxicity, warc_zip
+from tidemark.llm.scratch import Scratch, with_small_side
 from tidemark.workspace import read_table
 
 
@@ -71,3 +71,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places where documents hold a benchmark passage, up to a tenth of it edited."""
     return decontaminate.find_benchmark(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the four fifths of the labelled ones that aren't held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(F.col("toxic").isNotNull() & (_fold("doc_id", 5) != 0))
+    model = toxicity.train(with_small_side(docs.select("doc_id", "text"), labels.select("doc_id", "toxic"), ["doc_id"], "inner"))
+    return toxicity.score(docs, model).select(
+        "doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
