@@ -19,20 +19,19 @@ class Scratch:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.root = new_run_dir(spark, name)
-        self._paths: dict[int, str] = {}
+        self._kept: list[tuple[DataFrame, str]] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/{len(self._paths)}"
+        path = f"{self.root}/{len(self._kept)}"
         df.write.parquet(path)
         kept = self.spark.read.schema(df.schema).parquet(path)
-        self._paths[id(kept)] = path
-        kept._scratch = self  # the ids above stay unique while the table is in use
+        self._kept.append((kept, path))
         return kept
 
     def drop(self, *tables: DataFrame) -> None:
-        for table in tables:
-            path = self._paths[id(table)]
-            HadoopFs(self.spark, path).delete_tree(path)
+        for kept, path in self._kept:
+            if any(kept is table for table in tables):
+                HadoopFs(self.spark, path).delete_tree(path)
 
 
 def with_small_side(rows: DataFrame, side: DataFrame, on: list[str] | Column, how: str, most: int = 2_000_000) -> DataFrame:
