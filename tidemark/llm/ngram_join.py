@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -16,6 +16,8 @@ from tidemark.llm.words import mix, shingles_of, slices, texts_of
 
 #: Shingles held by more document classes than this are indexed in pairs, rarer ones singly.
 FREQUENT = 32
+#: Ranges of hashes by which pairs are ruled out before their sets are compared.
+RANGES = 128
 
 
 def _needed(size, percent: int):
@@ -95,13 +97,22 @@ def _signatures(percent: int):
             found = [of(int(n), counts[i:j], tokens[i:j]) for n, i, j in zip(sizes, ends, ends[1:])]
             n = [len(x) for x in found]
             yield pa.record_batch(
-                [pa.array(np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64)), pa.array(np.repeat(owners, n)), pa.array(np.repeat(sizes, n))],
-                ["signature", "owner", "size"],
+                [pa.array(np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64)), pa.array(np.repeat(owners, n)), pa.array(np.repeat(sizes, n)), pa.array(np.repeat(np.diff(ends), n), pa.int64())],
+                ["signature", "owner", "size", "shared"],
             )
 
     return run
 
 
+def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of each set lie in each of ``RANGES`` ranges of hashes."""
+    for batch in batches:
+        ends, tokens = batch.column(1).offsets.to_numpy(), batch.column(1).values.to_numpy().view(np.uint64)
+        ranges = (tokens // np.uint64(2**64 // RANGES)).astype(np.int64)
+        counts = [np.bincount(ranges[i:j], minlength=RANGES) for i, j in zip(ends, ends[1:])]
+        yield pa.record_batch([batch.column(0), pa.array(counts, pa.list_(pa.int32()))], ["owner", "profile"])
+
+
 def _without_lonely(sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """Leave out the sets that hold more shingles of their own than any partner could lack."""
     own = (
@@ -128,12 +139,15 @@ def _links(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     shingles = sets.select("owner", "size", F.explode("shingles").alias("shingle"))
     counts = shingles.groupBy("shingle").agg(F.count("*").alias("count")).where("count > 1")
     shared = shingles.join(counts, "shingle").groupBy("owner", "size").agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
-    found = scratch.keep(shared.mapInArrow(_signatures(percent), "signature long, owner long, size long"))
-    alike = lambda a, b: (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
+    found = scratch.keep(shared.mapInArrow(_signatures(percent), "signature long, owner long, size long, shared long"))
+
+    def alike(most_common: Column, a: str, b: str) -> Column:
+        """Whether sets of sizes a and b are similar if they have that many shingles in common."""
+        return most_common * (100 + percent) >= (F.col(a) + F.col(b)) * percent
 
-    hubs = found.groupBy("signature").agg(F.min(F.struct("owner", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1")
+    hubs = found.groupBy("signature").agg(F.min(F.struct("owner", "size", "shared")).alias("hub"), F.count("*").alias("n")).where("n > 1")
     to_hub = (
-        found.join(hubs, "signature").where((F.col("owner") != F.col("hub.owner")) & alike("size", "hub.size"))
+        found.join(hubs, "signature").where((F.col("owner") != F.col("hub.owner")) & alike(F.least("shared", "hub.shared"), "size", "hub.size"))
         .select(F.col("hub.owner").alias("a"), F.col("owner").alias("b")).distinct()
     )
     links = scratch.keep(_linked(to_hub, sets, percent))
@@ -141,10 +155,14 @@ def _links(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     places = connected_components(links, scratch).withColumnRenamed("node", "owner")
     placed = found.join(places, "owner", "left").withColumn("place", F.coalesce("component", "owner"))
     split = placed.groupBy("signature").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low != high")
-    apart = scratch.keep(placed.join(split, "signature").select("signature", "owner", "size", "place"))
-    left, right = (apart.select("signature", *(F.col(c).alias(f"{c}_{end}") for c in ("owner", "size", "place"))) for end in "ab")
+    apart = scratch.keep(placed.join(split, "signature").select("signature", "owner", "size", "shared", "place"))
+    profiles = sets.join(apart.select("owner").distinct(), "owner", "left_semi").select("owner", "shingles").mapInArrow(_profiles, "owner long, profile array<int>")
+    apart = scratch.keep(apart.join(profiles, "owner"))
+    left, right = (apart.select("signature", *(F.col(c).alias(f"{c}_{end}") for c in ("owner", "size", "shared", "place", "profile"))) for end in "ab")
+    most_common = F.aggregate(F.zip_with("profile_a", "profile_b", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
+    may_link = F.when(alike(F.least("shared_a", "shared_b"), "size_a", "size_b"), alike(most_common, "size_a", "size_b"))
     rest = (
-        left.join(right, "signature").where((F.col("place_a") < F.col("place_b")) & alike("size_a", "size_b"))
+        left.join(right, "signature").where((F.col("place_a") < F.col("place_b")) & may_link)
         .select(F.col("owner_a").alias("a"), F.col("owner_b").alias("b")).distinct()
     )
     return links.union(_linked(rest, sets, percent))
@@ -166,8 +184,9 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
        settles nearly all unrelated texts, then on all shingles.
     3. The rest are indexed by token-combination prefixes.  Each signature's
        holders are verified against one hub; only holders that are still in
-       different components are then compared with each other, so a group of
-       near copies isn't expanded into all its pairs.
+       different components are then compared with each other, and only if
+       the counts of their shingles by range of hashes allow for a link, so a
+       group of near copies isn't expanded into all its pairs.
     """
     scratch = Scratch(docs.sparkSession, "ngram-join")
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
