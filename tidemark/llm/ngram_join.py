@@ -157,13 +157,16 @@ def _links(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     split = placed.groupBy("signature").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low != high")
     apart = scratch.keep(placed.join(split, "signature").select("signature", "owner", "size", "shared", "place"))
     profiles = sets.join(apart.select("owner").distinct(), "owner", "left_semi").select("owner", "shingles").mapInArrow(_profiles, "owner long, profile array<int>")
-    apart = scratch.keep(apart.join(profiles, "owner"))
-    left, right = (apart.select("signature", *(F.col(c).alias(f"{c}_{end}") for c in ("owner", "size", "shared", "place", "profile"))) for end in "ab")
+    indexed = apart.groupBy("owner").agg(F.collect_set("signature").alias("signatures"))
+    apart = scratch.keep(apart.join(profiles, "owner").join(indexed, "owner"))
+    left, right = (apart.select("signature", *(F.col(c).alias(f"{c}_{end}") for c in ("owner", "size", "shared", "place", "profile", "signatures"))) for end in "ab")
     most_common = F.aggregate(F.zip_with("profile_a", "profile_b", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
     may_link = F.when(alike(F.least("shared_a", "shared_b"), "size_a", "size_b"), alike(most_common, "size_a", "size_b"))
+    first_common = F.array_min(F.array_intersect("signatures_a", "signatures_b"))  # so that a pair comes up once
+    may_link = F.when(may_link, F.col("signature") == first_common)
     rest = (
         left.join(right, "signature").where((F.col("place_a") < F.col("place_b")) & may_link)
-        .select(F.col("owner_a").alias("a"), F.col("owner_b").alias("b")).distinct()
+        .select(F.col("owner_a").alias("a"), F.col("owner_b").alias("b"))
     )
     return links.union(_linked(rest, sets, percent))
 
