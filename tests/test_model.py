@@ -34,3 +34,4 @@ def test_features_only_look_back(spark):
     assert len(rows) == 4
     assert rows[0].change_1 == 0.0 and rows[1].change_1 == 1.0 and rows[2].change_2 == 1.0
     assert [r.target for r in rows] == [0.0, 0.0, 0.0, 0.0]
+    assert [r.last_label for r in rows] == ["Same", "Up", "Up", "Up"]

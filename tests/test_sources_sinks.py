@@ -97,8 +97,10 @@ def test_topic_reader_is_wired(spark):
         read_topic(spark, "localhost:9092", "pos-invoices").writeStream
 
 
-def test_multi_currency_ticks_match_sql(spark, tables_dir, duck):
-    got = quotes.multi_currency_ticks(spark, tables_dir).toPandas()
+def test_multi_currency_ticks_match_sql(spark, tables_dir, duck, scratch):
+    path = f"{scratch}/ticks"
+    quotes.multi_currency_ticks(spark, tables_dir).write.parquet(path)
+    got = spark.read.parquet(path).toPandas()
     want = duck.execute(
         "WITH " + MULTI_CURRENCY_CTE + " SELECT seq, asset, currency, \"Timestamp\", \"Behaviour\", whole_price, px FROM labelled_all"
     ).fetchdf()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A decimal number written as text: optional sign, digits, optional fraction
 # and exponent.  JSON numbers re-serialised by Spark also match it.
-DECIMAL_TEXT_REGEX = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_REGEX = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -20,14 +20,17 @@ JSON_WHITE_SPACE = " \t\n\r\f\x0b"
 
 
 def object_shaped(text) -> Column:
-    """True when the text, trimmed, starts with ``{`` and ends with ``}``.
+    """True when the text can only be one object with double-quoted keys.
 
-    Spark's JSON parsers stop after the first value, so ``{"a": 1} junk``
-    would otherwise pass as an object.  Plain trimming and prefix checks
-    cost far less than a regular expression over long bodies.
+    Spark's JSON parsers stop after the first value and accept single quotes,
+    so ``{"a": 1} junk``, ``{"a": 1} {"a": 2}`` and ``{'a': 1}`` would
+    otherwise pass as an object.  Only a text in which one object seems to
+    follow another is looked at again without its quoted strings.
     """
     trimmed = F.btrim(_col(text), F.lit(JSON_WHITE_SPACE))
-    return F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
+    unquoted = F.regexp_replace(trimmed, r'"(?:[^"\\]|\\.)*+"', "")
+    single = F.when(trimmed.rlike(r"\}\s*\{"), ~unquoted.rlike(r"\}\s*\{")).otherwise(True)
+    return trimmed.rlike(r'^\{\s*["}]') & F.endswith(trimmed, F.lit("}")) & single
 
 
 def is_json_object(text) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # The collector's time layout, yyyy-MM-dd HH:mm:ss, with every field two
 # digits (four for the year) and seconds below 60.
-EVENT_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+EVENT_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def _col(c) -> Column:
@@ -36,19 +36,15 @@ def parse_event_time(text) -> Column:
     return F.when(t.rlike(EVENT_TIME_REGEX), made)
 
 
-def utc_wall_clock(ts) -> Column:
-    """Shift an instant so that formatting it in the session zone shows UTC."""
-    return F.to_utc_timestamp(_col(ts), F.current_timezone())
-
-
 def stamp_seconds(ts) -> Column:
     """Format an instant as ``yyyy-MM-dd HH:mm:ss`` in UTC; the fraction is cut off."""
-    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd HH:mm:ss")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=F.unix_seconds(_col(ts)))).cast("string")
 
 
 def clock_label(ts) -> Column:
     """``HH:mm`` of an instant in UTC; labels repeat across days."""
-    return F.date_format(utc_wall_clock(ts), "HH:mm")
+    return F.substring(stamp_seconds(ts), 12, 5)
 
 
 def utc_day(ts) -> Column:

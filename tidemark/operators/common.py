@@ -17,17 +17,3 @@ def evaluate_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """
     packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
     return df.select("*", F.inline(F.array(packed)))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer partitions than the cluster has task slots.
-
-    A table stored as a few large row groups arrives in a few partitions, and
-    the per-row parsing that follows would run on a few cores only.  Below
-    the default parallelism the rows are dealt round-robin over that many
-    partitions; inputs with enough partitions are left as they are.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -96,8 +96,7 @@ def to_ticks(
 ) -> DataFrame:
     """Stored tick fields: second-resolution UTC text time, label, whole-number price.
 
-    Column names are matched without regard to case, so the untruncated
-    price can only be kept beside ``Price`` by building both in one select.
+    ``keep_price`` adds the untruncated price as ``raw_price``.
     """
     cols = [
         *keys,
@@ -106,5 +105,5 @@ def to_ticks(
         whole_price(F.col(price_col)).alias("Price"),
     ]
     if keep_price:
-        cols.append(F.col(price_col).alias("price"))
+        cols.append(F.col(price_col).alias("raw_price"))
     return labelled.select(*cols)

@@ -70,6 +70,25 @@ def previous_values(
     return joined.select(*df.columns, *prev_cols)
 
 
+def previous_rows(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str], most: int, bucket: Column) -> DataFrame:
+    """Add ``previous``: ``values`` of up to ``most`` rows before each row of its series, the nearest last.
+
+    ``bucket`` must not decrease along ``order``.  Each bucket's last rows
+    are carried into the buckets after it, so no task holds a whole series.
+    """
+    staged = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy(key, "_bucket").orderBy(*order)
+    here = F.collect_list(F.struct(*values)).over(inner.rowsBetween(-most, -1))
+    ends = staged.withColumn("_end", F.lead(F.lit(1), most).over(inner).isNull()).where("_end").groupBy(key, "_bucket").agg(
+        F.array_sort(F.collect_list(F.struct(*order, F.struct(*values).alias("_values")))).alias("_rows")
+    )
+    across = Window.partitionBy(key).orderBy("_bucket").rowsBetween(-most, -1)
+    carried = ends.select(key, "_bucket", F.flatten(F.collect_list("_rows._values").over(across)).alias("_carried"))
+    every = F.concat("_carried", "previous")
+    last = F.slice(every, F.greatest(F.size(every) - most + 1, F.lit(1)), F.lit(most))
+    return staged.withColumn("previous", here).join(carried, [key, "_bucket"]).withColumn("previous", last).drop("_carried", "_bucket")
+
+
 def label_series(
     df: DataFrame,
     keys: Sequence[str] = ("asset",),
@@ -77,7 +96,7 @@ def label_series(
     tie_col: str = "seq",
     price_col: str = "price",
     first_label: str = SAME,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 60,
 ) -> DataFrame:
     """Add ``prev_seq``, ``prev_price`` and ``Behaviour`` to an ordered price series.
 

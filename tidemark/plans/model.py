@@ -2,10 +2,10 @@
 
 Series come from two places: the quote responses (one series per asset,
 labelled by this library) and the collector's tick files (one series per
-file, labels as the collector stored them).  For every tick whose next tick
-is known, the features are the relative changes of its last ``LAGS``
-prices and its last ``LAGS`` labels (+1 Up, -1 Down, 0 otherwise); the
-target is the next tick's label.  A multinomial logistic regression is
+file, labels as the collector stored them).  For every tick after the first
+of its series, the features are the last ``LAGS`` relative price changes and
+the last ``LAGS`` labels before it (+1 Up, -1 Down, 0 otherwise); the target
+is its own label.  A multinomial logistic regression is
 trained with Spark ML on the earlier part of the time range and scored on
 the later part, so no future tick informs a prediction of the past.
 
@@ -19,10 +19,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import DOWN, SAME, UP, floor_to
+from tidemark.operators.series import previous_rows
 from tidemark.operators.ticks import parse_tick_lines, with_event_time
 from tidemark.plans.quotes import labelled_readings
 from tidemark.plans.ticks import tick_lines
@@ -42,29 +43,27 @@ def _label_index(c) -> F.Column:
 
 
 def series_features(
-    series: DataFrame, key: str, order: list[str], lags: int = LAGS, bucket_seconds: int = 3600
+    series: DataFrame, key: str, order: list[str], lags: int = LAGS, bucket: F.Column | None = None
 ) -> DataFrame:
-    """Lag features and next-label target for each tick of each series.
+    """Features from the ticks before each tick, and its own label as the target.
 
-    Windows run per (series, hour of event time), so one long series is
-    spread over many tasks; the first ticks of an hour see fewer lags (their
-    missing lags count as no change) and the last tick of an hour has no
-    target.
+    Every tick but the first of its series gives a row.  ``bucket`` cuts a
+    series into pieces that don't decrease along ``order`` (minutes of event
+    time unless given), so that a long one is spread over many tasks; the
+    ticks before a piece are carried into it.  Changes and labels from before
+    the start of a series count as no change.
     """
-    staged = series.withColumn("_bucket", floor_to(F.col("event_time"), bucket_seconds))
-    w = Window.partitionBy(key, "_bucket").orderBy(*order)
-    price = F.col("price")
+    bucket = floor_to(F.col("event_time"), 60) if bucket is None else bucket
+    known = previous_rows(series, key, order, ["price", "Behaviour"], lags + 1, bucket)
+    back = lambda i, field: F.try_element_at("previous", F.lit(-i)).getField(field)
     cols = []
     for i in range(1, lags + 1):
-        newer = price if i == 1 else F.lag(price, i - 1).over(w)
-        older = F.lag(price, i).over(w)
-        change = F.when(older != 0, (newer - older) / F.abs(older))
+        older = back(i + 1, "price")
+        change = F.when(older != 0, (back(i, "price") - older) / F.abs(older))
         cols.append(F.coalesce(change, F.lit(0.0)).alias(f"change_{i}"))
-        label = F.col("Behaviour") if i == 1 else F.lag("Behaviour", i - 1).over(w)
-        cols.append(F.coalesce(_label_code(label), F.lit(0.0)).alias(f"label_{i}"))
-    target = _label_index(F.lead("Behaviour").over(w))
-    return staged.select("asset", "event_time", "Behaviour", *cols, target.alias("target")).where(
-        F.col("target").isNotNull()
+        cols.append(_label_code(back(i, "Behaviour")).alias(f"label_{i}"))
+    return known.where(F.size("previous") > 0).select(
+        "asset", "event_time", back(1, "Behaviour").alias("last_label"), *cols, _label_index(F.col("Behaviour")).alias("target")
     )
 
 
@@ -79,7 +78,7 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     usable = ticks.where(
         F.col("event_time").isNotNull() & F.col("Price").isNotNull() & F.col("Behaviour").isin(*LABELS)
     ).select("asset", "file_name", "line_no", "event_time", F.col("Price").cast("double").alias("price"), "Behaviour")
-    from_files = series_features(usable, "file_name", ["line_no"])
+    from_files = series_features(usable, "file_name", ["line_no"], bucket=F.floor(F.col("line_no") / 1000))
     return from_quotes.unionByName(from_files)
 
 
@@ -111,7 +110,7 @@ def train_and_score(rows: DataFrame, hold_out_share: float = HOLD_OUT_SHARE) ->
         "asset",
         (F.col("prediction") == F.col("target")).cast("int").alias("hit"),
         (F.lit(top) == F.col("target")).cast("int").alias("majority_hit"),
-        (_label_index(F.col("Behaviour")) == F.col("target")).cast("int").alias("repeat_hit"),
+        (_label_index(F.col("last_label")) == F.col("target")).cast("int").alias("repeat_hit"),
     )
     return judged.rollup("asset").agg(
         F.count(F.lit(1)).alias("test_rows"),

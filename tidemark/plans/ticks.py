@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import DOWN, SAME, UP
-from tidemark.operators.common import spread_small_input
 from tidemark.operators.ticks import (
     exact_rounded_mean,
     line_quality,
@@ -29,7 +28,7 @@ REPORT_COLUMNS = ("StartTime", "EndTime", "Average_price", "Ups", "Downs")
 
 def tick_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tick-file lines, spread over the task slots before they are parsed."""
-    return spread_small_input(read_table(spark, tables_dir, "tick_lines"))
+    return read_table(spark, tables_dir, "tick_lines")
 
 
 def timed_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:

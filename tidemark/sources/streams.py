@@ -10,6 +10,20 @@ from tidemark.sources.json_files import infer_schema as infer_folder_schema
 from tidemark.workspace import table_path
 
 
+#: Spark's file sources skip files older than this, next to the newest one seen; its own default is a week.
+MAX_FILE_AGE = "36500d"
+
+
+def _files(spark: SparkSession, schema: T.StructType | None = None, max_files_per_trigger: int | None = None):
+    """A reader of all files of a folder, however old, at most so many per micro-batch."""
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+    if schema is not None:
+        reader = reader.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader
+
+
 def read_json_stream(
     spark: SparkSession,
     folder: str,
@@ -25,9 +39,7 @@ def read_json_stream(
     files after they are committed; it is off by default because it destroys
     input, and Spark applies it one batch late.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = _files(spark, schema, max_files_per_trigger)
     if clean_source:
         reader = reader.option("cleanSource", clean_source)
         if clean_source == "archive":
@@ -49,9 +61,7 @@ def read_table_stream(
     the folder are picked up by later micro-batches.
     """
     schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = _files(spark, schema, max_files_per_trigger)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
@@ -59,17 +69,13 @@ def read_parquet_stream(
     spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of a folder with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = _files(spark, schema, max_files_per_trigger)
     return reader.parquet(folder)
 
 
 def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of new text files of a folder as a ``value`` column (replayable line feed)."""
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = _files(spark, None, max_files_per_trigger)
     return reader.text(folder)
 
 

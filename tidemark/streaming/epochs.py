@@ -3,9 +3,9 @@
 Each micro-batch ``epoch`` writes a complete Parquet table into its own
 folder ``epoch=<n>-<attempt>``.  Spark writes ``_SUCCESS`` only when the
 write has finished, so readers take the newest epoch with that marker and
-never see a half-written table.  A batch replayed after a restart writes a
-new attempt folder for the same epoch with the same content; nothing is
-overwritten or deleted.  Incremental state is kept the same way: a batch
+never see a half-written table.  A batch replayed after a restart finds its
+epoch written and leaves it as it is, so that plain readers of the folder
+see its rows once; only after an unfinished write is there a new attempt.  Incremental state is kept the same way: a batch
 reads the newest version older than itself, merges its rows in and writes
 the next version, so a replay recomputes from the same starting point.
 """
@@ -13,7 +13,6 @@ the next version, so a replay recomputes from the same starting point.
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -54,7 +53,11 @@ class EpochTable:
 
     def write(self, df: DataFrame, epoch: int) -> None:
         """Write the version of ``epoch``, then drop this table's own versions no longer needed."""
-        folder = f"{self.path}/epoch={epoch:012d}-{uuid.uuid4().hex[:12]}"
+        if any(e == epoch for e, _ in self._committed()):
+            return
+        fs, attempt = HadoopFs(self.spark, self.path), 0
+        while fs.exists(folder := f"{self.path}/epoch={epoch:012d}-{attempt:x}"):
+            attempt += 1
         writer = df.write.format(self.fmt)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -62,7 +65,6 @@ class EpochTable:
         self._written.append((epoch, folder))
         if self.keep_versions:
             oldest_needed = epoch - max(self.keep_versions - 1, 1)
-            fs = HadoopFs(self.spark, self.path)
             stale = [(e, f) for e, f in self._written if e < oldest_needed]
             for _, f in stale:
                 fs.delete_tree(f)
