@@ -103,6 +103,8 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> Model:
     grams = table[table["bucket"].notna()]
     seen = np.full((BUCKETS, len(languages)), 0.5)
     np.add.at(seen, (grams["bucket"].astype(int).to_numpy(), grams["lang"].map(column).to_numpy(int)), grams["n"].to_numpy(float))
+    if not languages:
+        return Model([], np.zeros((BUCKETS, 0), np.float32), {})
     logs = np.log(seen / seen.sum(0, keepdims=True))
     scripts = {}
     named = table[table["script"].notna()]
