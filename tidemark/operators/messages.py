@@ -67,18 +67,21 @@ def drop_reason(value: str = "value", doc: str = "doc") -> Column:
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Payloads delivered two or more times, with the first (partition, offset) and copies.
 
-    Grouping is on the exact bytes with a partial aggregate, so a payload
-    retried many times is reduced before the shuffle.  Only the surviving
-    groups are decoded, and only for the invoice number.
+    Payloads are told apart by their SHA-256 digest, and the invoice number
+    is read before grouping, so no payload is sorted or shuffled.  The
+    aggregate is partial: one retried many times is reduced before the shuffle.
     """
     present = messages.where(F.col("value").isNotNull() & (F.length("value") > 0))
-    grouped = present.groupBy("value").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("partition", "offset")).alias("_first")
-    )
     number = F.when(decodable("value"), F.from_json(payload_text("value"), "InvoiceNumber string"))
+    narrow = present.select(
+        F.sha2("value", 256).alias("digest"), "partition", "offset", number.getField("InvoiceNumber").alias("InvoiceNumber")
+    )
+    grouped = narrow.groupBy("digest").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("partition", "offset", "InvoiceNumber")).alias("_first")
+    )
     return grouped.where(F.col("copies") >= 2).select(
         F.col("_first.partition").alias("first_partition"),
         F.col("_first.offset").alias("first_offset"),
-        number.getField("InvoiceNumber").alias("InvoiceNumber"),
+        F.col("_first.InvoiceNumber").alias("InvoiceNumber"),
         "copies",
     )

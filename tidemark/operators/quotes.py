@@ -24,9 +24,15 @@ KIND_BAD_BODY = "bad_body"
 
 
 def asset_quotes(body: Column, asset: Column) -> Column:
-    """The asset's currency map of a body, as ``map<string,string>``, or null."""
+    """The asset's currency map of a body, as ``map<string,string>``, or null.
+
+    Text that merely holds an object inside a string gives null.  Only bodies
+    with a string that may begin like an object are parsed again to tell.
+    """
     outer = F.when(object_shaped(body), F.from_json(body, "map<string,string>"))
-    return F.from_json(F.try_element_at(outer, asset), "map<string,string>")
+    kind = F.schema_of_variant(F.try_element_at(F.from_json(body, "map<string,variant>"), asset))
+    is_object = F.when(body.rlike(r':\s*"\s*[{\\]'), F.startswith(kind, F.lit("OBJECT"))).otherwise(True)
+    return F.when(is_object, F.from_json(F.try_element_at(outer, asset), "map<string,string>"))
 
 
 def quote_text(body: Column, asset: Column, currency: str = "usd") -> Column:

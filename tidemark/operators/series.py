@@ -6,7 +6,7 @@ series is cut into buckets (for example hours of its event time) that are
 monotone in the series order.  ``lag`` runs inside each (key, bucket)
 partition; the first row of a bucket takes its previous value from the last
 row of the nearest earlier non-empty bucket, found on the small table of
-per-bucket last rows (one row per key and bucket).  Spark's adaptive
+per-bucket last rows (one row per key and bucket, by a partial aggregate).  Spark's adaptive
 planner broadcasts that table when its measured size allows, otherwise it is
 joined by sort-merge on the partitioning the window already produced.
 
@@ -48,6 +48,7 @@ def previous_values(
     values = list(values)
     b = "_bucket"
     staged = df.withColumn(b, bucket)
+    last_rows = staged.groupBy(*keys, b).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
     inner = Window.partitionBy(*keys, b).orderBy(*order)
     if drop_repeats:
         here = F.struct(*order)
@@ -56,10 +57,8 @@ def previous_values(
     lagged = staged.select(
         "*",
         (F.row_number().over(inner) == 1).alias("_first_in_bucket"),
-        F.lead(F.lit(1)).over(inner).isNull().alias("_last_in_bucket"),
         *[F.lag(v).over(inner).alias(f"_lag_{v}") for v in values],
     )
-    last_rows = lagged.where(F.col("_last_in_bucket")).select(*keys, b, F.struct(*values).alias("_last"))
     across = Window.partitionBy(*keys).orderBy(b)
     carried = last_rows.select(*keys, b, F.lag("_last").over(across).alias("_carried"))
     joined = lagged.join(carried, on=keys + [b], how="left")

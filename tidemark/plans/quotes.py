@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import DOWN, SAME, UP, hour_start, parse_event_time, utc_day
+from tidemark.functions import DOWN, SAME, UP, floor_to, hour_start, parse_event_time, utc_day
 from tidemark.operators.quotes import (
     KIND_BAD_BODY,
     KIND_CONNECTION_FAILED,
@@ -127,9 +127,12 @@ def asset_hourly_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quote_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per asset and UTC hour: polls, successes and failures by kind."""
-    landed = _responses(spark, tables_dir).select("seq", "asset", "fetched_at", "status", "body").distinct()
-    polls = with_quote_price(landed)
+    """Per asset and UTC hour: polls, successes and failures by kind.
+
+    Responses are classified before copies collapse, so no body is shuffled.
+    """
+    landed = _responses(spark, tables_dir).select("seq", "asset", "fetched_at", "status", "body")
+    polls = with_quote_price(landed).select("seq", "asset", "fetched_at", "kind").distinct()
     kind = F.col("kind")
     return polls.groupBy("asset", hour_start("fetched_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("polls"),
@@ -148,7 +151,7 @@ def quote_gap_report(spark: SparkSession, tables_dir: str, gap_seconds: int = GA
         keys=["asset"],
         order=["fetched_at", "seq"],
         values=["fetched_at"],
-        bucket=hour_start("fetched_at"),
+        bucket=floor_to(F.col("fetched_at"), 60),
         drop_repeats=True,
     )
     seconds = (F.unix_micros("fetched_at") - F.unix_micros("prev_fetched_at")) / F.lit(1_000_000.0)

@@ -245,15 +245,15 @@ def quote_failure_monitor(
     def each_batch(batch: DataFrame, epoch: int) -> None:
         previous_mark = high_water.read_before(epoch)
         mark = previous_mark.agg(F.max("max_seq")).first()[0]
-        fresh = batch.select("seq", "asset", "fetched_at", "status", "body").distinct()
+        ok = F.when(F.col("status") == 200, quote_price(F.col("body"), F.col("asset"))).isNotNull()
+        fresh = batch.select("seq", "asset", "fetched_at", ok.alias("ok")).distinct()
         if mark is not None:
             fresh = fresh.where(F.col("seq") > F.lit(mark))
         fresh = fresh.persist()
         try:
-            ok = F.when(F.col("status") == 200, quote_price(F.col("body"), F.col("asset"))).isNotNull()
             window_start = floor_to(F.col("fetched_at"), width_seconds).alias("window_start")
             partial = fresh.groupBy("asset", window_start).agg(
-                F.count(F.lit(1)).alias("polls"), F.count_if(ok).alias("ok")
+                F.count(F.lit(1)).alias("polls"), F.count_if(F.col("ok")).alias("ok")
             )
             counts.write(_merge_counts(counts.read_before(epoch), partial, ["asset", "window_start"]), epoch)
             seen = previous_mark.unionByName(fresh.select(F.col("seq").alias("max_seq")))
