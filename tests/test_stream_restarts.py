@@ -58,7 +58,7 @@ def test_collect_then_report_survives_restart(spark, small_tables_dir, small_duc
     report = EpochTable(spark, os.path.join(scratch, "report"), jobs.REPORT_STATE_SCHEMA)
     ckpt = os.path.join(scratch, "ckpt")
     _run_twice(spark, feed, lambda s: jobs.collect_then_report(s, ticks, state, report, ckpt))
-    assert_same_rows(jobs.report_from_state(report.read_latest()), small_duck, streams.STREAM_COLLECT_THEN_REPORT_SQL)
+    assert_same_rows(jobs.report_from_state(report.read_log()), small_duck, streams.STREAM_COLLECT_THEN_REPORT_SQL)
     logged = ticks.read_log().select("seq", "asset", "Timestamp", "Behaviour", "Price")
     assert_same_rows(logged, small_duck, streams.STREAM_QUOTES_TO_TICKS_SQL)
 
@@ -69,7 +69,7 @@ def test_failure_monitor_counts_each_seq_once(spark, small_tables_dir, small_duc
     marks = EpochTable(spark, os.path.join(scratch, "marks"), jobs.HIGH_WATER_SCHEMA)
     ckpt = os.path.join(scratch, "ckpt")
     _run_twice(spark, feed, lambda s: jobs.quote_failure_monitor(s, counts, marks, ckpt), first=3)
-    got = counts.read_latest().selectExpr("asset", "window_start", "polls", "ok", "polls - ok AS failed")
+    got = jobs.window_totals(counts.read_log()).selectExpr("asset", "window_start", "polls", "ok", "polls - ok AS failed")
     assert_same_rows(got, small_duck, streams.STREAM_QUOTE_FAILURE_MONITOR_SQL)
 
 
@@ -86,7 +86,7 @@ def test_tick_report_survives_restart(spark, small_tables_dir, small_duck, scrat
     table = EpochTable(spark, os.path.join(scratch, "report"), spark.createDataFrame([], streams.TICK_REPORT_SCHEMA).schema)
     ckpt = os.path.join(scratch, "ckpt")
     _run_twice(spark, feed, lambda s: jobs.tick_window_report(s, table, ckpt))
-    assert_same_rows(table.read_latest(), small_duck, streams.STREAM_TICK_WINDOW_REPORT_SQL)
+    assert_same_rows(table.read_newest(["asset", "window_start"]), small_duck, streams.STREAM_TICK_WINDOW_REPORT_SQL)
 
 
 def test_invoice_upsert_survives_restart(spark, small_tables_dir, small_duck, scratch):
@@ -94,7 +94,7 @@ def test_invoice_upsert_survives_restart(spark, small_tables_dir, small_duck, sc
     table = EpochTable(spark, os.path.join(scratch, "current"), jobs.INVOICE_VERSION_SCHEMA)
     ckpt = os.path.join(scratch, "ckpt")
     _run_twice(spark, feed, lambda s: jobs.invoice_upsert(s, table, ckpt))
-    assert_same_rows(table.read_latest(), small_duck, streams.STREAM_INVOICE_UPSERT_SQL)
+    assert_same_rows(jobs.current_invoices(table), small_duck, streams.STREAM_INVOICE_UPSERT_SQL)
 
 
 def test_message_jobs_survive_restart(spark, small_tables_dir, small_duck, scratch):
@@ -116,8 +116,8 @@ def test_message_jobs_survive_restart(spark, small_tables_dir, small_duck, scrat
     feed.release(feed.chunks)
     run_all()
     assert_same_rows(streams.read_flat_output(spark, out), small_duck, streams.STREAM_INVOICE_MESSAGES_SQL)
-    assert_same_rows(windows.read_latest(), small_duck, streams.STREAM_MESSAGE_WINDOW_COUNTS_SQL)
-    assert_same_rows(sales.read_latest(), small_duck, streams.STREAM_STORE_SALES_SQL)
+    assert_same_rows(windows.read_newest(["window_start"]), small_duck, streams.STREAM_MESSAGE_WINDOW_COUNTS_SQL)
+    assert_same_rows(sales.read_newest(["StoreID", "hour_start"]), small_duck, streams.STREAM_STORE_SALES_SQL)
 
 
 def test_fresh_checkpoint_on_used_output_is_refused(spark, small_tables_dir, scratch):
@@ -207,14 +207,34 @@ def invoices_sql():
 
 
 def test_state_versions_are_pruned_but_replay_base_kept(spark, small_tables_dir, small_duck, scratch):
-    feed = _feed(spark, small_tables_dir, scratch, "invoices", ["file_time", "source_file", "source_line"], chunks=4)
-    path = os.path.join(scratch, "current")
-    table = EpochTable(spark, path, jobs.INVOICE_VERSION_SCHEMA, keep_versions=2)
+    feed = _feed(spark, small_tables_dir, scratch, "text_lines", ["line_id"], chunks=4)
+    path = os.path.join(scratch, "counts")
+    table = EpochTable(spark, path, spark.createDataFrame([], streams.WORD_COUNT_SCHEMA).schema, keep_versions=2)
     feed.release(4)
-    run_available(jobs.invoice_upsert(read_parquet_stream(spark, feed.source, feed.schema, 1), table, os.path.join(scratch, "ckpt")))
+    run_available(jobs.word_count(read_parquet_stream(spark, feed.source, feed.schema, 1), table, os.path.join(scratch, "ckpt")))
     versions = sorted(f for f in os.listdir(path) if f.startswith("epoch="))
     assert [v.split("-")[0] for v in versions] == ["epoch=000000000002", "epoch=000000000003"]
-    assert_same_rows(table.read_latest(), small_duck, streams.STREAM_INVOICE_UPSERT_SQL)
+    assert_same_rows(table.read_latest(), small_duck, streams.STREAM_WORD_COUNT_SQL)
+
+
+def test_small_batch_writes_only_what_it_changes(spark, scratch):
+    # Made-up tick lines: two assets, then one more tick of the first, in a window that it already has.
+    line = '{{"Timestamp": "2026-03-01 10:0{}:00", "Behaviour": "Up", "Price": {}}}'
+    rows = [(1, "a", line.format(1, 10)), (2, "b", line.format(2, 50)), (3, "a", line.format(3, 20))]
+    feed = ChunkFeed(spark.createDataFrame(rows, "line_id long, asset string, line string"), ["line_id"], 3, scratch)
+    path = os.path.join(scratch, "report")
+    table = EpochTable(spark, path, spark.createDataFrame([], streams.TICK_REPORT_SCHEMA).schema)
+    _run_twice(spark, feed, lambda s: jobs.tick_window_report(s, table, os.path.join(scratch, "ckpt")))
+    last = max(f for f in os.listdir(path) if spark.read.schema(table.schema).parquet(os.path.join(path, f)).count())
+    assert [(r.asset, r.Ups) for r in spark.read.parquet(os.path.join(path, last)).collect()] == [("a", 2)]
+    whole = table.read_newest(["asset", "window_start"]).orderBy("asset").collect()
+    assert [(r.asset, r.Average_price, r.Ups) for r in whole] == [("a", 15.0, 2), ("b", 50.0, 1)]
+
+
+def test_log_refuses_to_drop_versions(spark, scratch):
+    rows = spark.createDataFrame([(1,)], "n long")
+    with pytest.raises(ValueError):
+        EpochTable(spark, os.path.join(scratch, "log"), rows.schema, keep_versions=2).append(rows, 0)
 
 
 def test_processing_time_trigger_runs_until_stopped(spark, small_tables_dir, scratch):

@@ -40,15 +40,14 @@ def latest_versions(
     return grouped.select(key, *[F.col(f"_latest.{c}").alias(c) for c in order + rest], versions)
 
 
-def merge_latest(current: DataFrame, incoming: DataFrame, key: str = "InvoiceNumber") -> DataFrame:
-    """Merge newly landed versions into a table of current versions.
+def combine_versions(found: DataFrame, key: str = "InvoiceNumber") -> DataFrame:
+    """Combine what ``latest_versions`` found in separate batches of records.
 
-    Both sides hold one row per key with the landing-order fields and a
-    ``versions`` count; the later landing wins and the counts add up.
+    The rows begin with the key and the landing-order fields and end with
+    the ``versions`` count; the later landing wins and the counts add up.
     """
-    cols = [c for c in current.columns if c not in (key, "versions")]
-    both = current.unionByName(incoming.select(*current.columns))
-    merged = both.groupBy(key).agg(
+    cols = [c for c in found.columns if c not in (key, "versions")]
+    merged = found.groupBy(key).agg(
         F.max(F.struct(*[F.col(c) for c in cols])).alias("_latest"), F.sum("versions").alias("versions")
     )
     return merged.select(key, *[F.col(f"_latest.{c}").alias(c) for c in cols], "versions")

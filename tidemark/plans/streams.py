@@ -70,10 +70,10 @@ def stream_word_count_by_window(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_tick_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten-minute tick report kept over the streamed tick lines."""
     run = new_run_dir(spark, "stream_tick_window_report")
-    table = EpochTable(spark, f"{run}/report", _schema(spark, TICK_REPORT_SCHEMA), keep_versions=2)
+    table = EpochTable(spark, f"{run}/report", _schema(spark, TICK_REPORT_SCHEMA))
     source = read_table_stream(spark, tables_dir, "tick_lines")
     run_available(jobs.tick_window_report(source, table, f"{run}/checkpoint"), "tick_window_report")
-    return table.read_latest()
+    return table.read_newest(["asset", "window_start"])
 
 
 def stream_quotes_to_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,22 +91,22 @@ def stream_collect_then_report(spark: SparkSession, tables_dir: str) -> DataFram
     run = new_run_dir(spark, "stream_collect_then_report")
     ticks = EpochTable(spark, f"{run}/ticks", jobs.STORED_TICK_SCHEMA, fmt="json", partition_by=("asset",))
     state = EpochTable(spark, f"{run}/label_state", jobs.LABEL_STATE_SCHEMA, keep_versions=2)
-    report = EpochTable(spark, f"{run}/report", jobs.REPORT_STATE_SCHEMA, keep_versions=2)
+    report = EpochTable(spark, f"{run}/report", jobs.REPORT_STATE_SCHEMA)
     source = read_table_stream(spark, tables_dir, "quote_responses")
     run_available(
         jobs.collect_then_report(source, ticks, state, report, f"{run}/checkpoint"), "collect_then_report"
     )
-    return jobs.report_from_state(report.read_latest())
+    return jobs.report_from_state(report.read_log())
 
 
 def stream_quote_failure_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polls, successes and failures per asset and ten-minute window, kept over the stream."""
     run = new_run_dir(spark, "stream_quote_failure_monitor")
-    counts = EpochTable(spark, f"{run}/counts", jobs.POLL_COUNT_SCHEMA, keep_versions=2)
+    counts = EpochTable(spark, f"{run}/counts", jobs.POLL_COUNT_SCHEMA)
     marks = EpochTable(spark, f"{run}/high_water", jobs.HIGH_WATER_SCHEMA, keep_versions=2)
     source = read_table_stream(spark, tables_dir, "quote_responses")
     run_available(jobs.quote_failure_monitor(source, counts, marks, f"{run}/checkpoint"), "quote_failure_monitor")
-    return counts.read_latest().select(
+    return jobs.window_totals(counts.read_log()).select(
         "asset", "window_start", "polls", "ok", (F.col("polls") - F.col("ok")).alias("failed")
     )
 
@@ -114,28 +114,28 @@ def stream_quote_failure_monitor(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_invoice_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current invoice versions kept up to date as invoice records stream in."""
     run = new_run_dir(spark, "stream_invoice_upsert")
-    table = EpochTable(spark, f"{run}/current", jobs.INVOICE_VERSION_SCHEMA, keep_versions=2)
+    table = EpochTable(spark, f"{run}/current", jobs.INVOICE_VERSION_SCHEMA)
     source = read_table_stream(spark, tables_dir, "invoices")
     run_available(jobs.invoice_upsert(source, table, f"{run}/checkpoint"), "invoice_upsert")
-    return table.read_latest()
+    return jobs.current_invoices(table)
 
 
 def stream_message_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, decoded invoices and line rows per ten-minute window of append time."""
     run = new_run_dir(spark, "stream_message_window_counts")
-    table = EpochTable(spark, f"{run}/counts", _schema(spark, MESSAGE_WINDOW_SCHEMA), keep_versions=2)
+    table = EpochTable(spark, f"{run}/counts", _schema(spark, MESSAGE_WINDOW_SCHEMA))
     source = read_table_stream(spark, tables_dir, "invoice_messages")
     run_available(jobs.message_window_counts(source, table, f"{run}/checkpoint"), "message_window_counts")
-    return table.read_latest()
+    return table.read_newest(["window_start"])
 
 
 def stream_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line rows, quantity and value per store and hour, kept over the message stream."""
     run = new_run_dir(spark, "stream_store_sales")
-    table = EpochTable(spark, f"{run}/sales", _schema(spark, STORE_SALES_SCHEMA), keep_versions=2)
+    table = EpochTable(spark, f"{run}/sales", _schema(spark, STORE_SALES_SCHEMA))
     source = read_table_stream(spark, tables_dir, "invoice_messages")
     run_available(jobs.store_sales(source, table, f"{run}/checkpoint"), "store_sales")
-    return table.read_latest()
+    return table.read_newest(["StoreID", "hour_start"])
 
 
 # DuckDB: final results the streams must reach, whatever their batch cuts.

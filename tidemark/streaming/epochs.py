@@ -8,13 +8,21 @@ epoch written and leaves it as it is, so that plain readers of the folder
 see its rows once; only after an unfinished write is there a new attempt.  Incremental state is kept the same way: a batch
 reads the newest version older than itself, merges its rows in and writes
 the next version, so a replay recomputes from the same starting point.
+
+State that only grows is appended instead: a batch adds its own rows or sums,
+and readers combine those of all epochs (``read_log``) or take the newest row
+of each key (``read_newest``), so a small batch writes little however large
+the table is.
 """
 
 from __future__ import annotations
 
 import re
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.workspace import HadoopFs
@@ -70,6 +78,12 @@ class EpochTable:
                 fs.delete_tree(f)
             self._written = [(e, f) for e, f in self._written if e >= oldest_needed]
 
+    def append(self, df: DataFrame, epoch: int) -> None:
+        """Add the rows of ``epoch`` to a log, which needs the rows of every epoch."""
+        if self.keep_versions:
+            raise ValueError(f"{self.path} drops old versions, so it can't hold a log")
+        self.write(df, epoch)
+
     def read_before(self, epoch: int) -> DataFrame:
         """The newest committed version older than ``epoch``; an empty table if none."""
         older = [name for e, name in self._committed() if e < epoch]
@@ -82,13 +96,23 @@ class EpochTable:
         """The newest committed version; an empty table if none."""
         return self.read_before(1 << 62)
 
-    def read_log(self) -> DataFrame:
-        """All epochs' outputs as one table, one committed attempt per epoch (an append-only log)."""
+    def _read_all(self) -> DataFrame:
+        """The rows of all epochs, each with its ``epoch`` as zero-padded text."""
+        schema = T.StructType([*self.schema.fields, T.StructField("epoch", T.StringType())])
         chosen: dict[int, str] = {}
         for e, name in self._committed():
             chosen.setdefault(e, name)
         if not chosen:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], schema)
         paths = [f"{self.path}/{chosen[e]}" for e in sorted(chosen)]
-        reader = self.spark.read.format(self.fmt).schema(self.schema).option("basePath", self.path)
-        return reader.load(paths).select(*self.schema.fieldNames())
+        return self.spark.read.format(self.fmt).schema(schema).option("basePath", self.path).load(paths)
+
+    def read_log(self) -> DataFrame:
+        """All epochs' outputs as one table, one committed attempt per epoch (an append-only log)."""
+        return self._read_all().select(*self.schema.fieldNames())
+
+    def read_newest(self, keys: Sequence[str]) -> DataFrame:
+        """The row that the newest epoch holding it gives for each of ``keys``."""
+        names = self.schema.fieldNames()
+        newest = self._read_all().groupBy(*keys).agg(F.max_by(F.struct(*[n for n in names if n not in keys]), "epoch").alias("_row"))
+        return newest.select(*[F.col(n if n in keys else f"_row.{n}").alias(n) for n in names])

@@ -9,14 +9,15 @@ restarts.
 
 * Stateless transforms go to Spark's file sink, which commits each batch
   exactly once.
-* Running aggregates use Spark's own state store and re-emit the whole
-  result table after every batch (``complete`` mode), written as one
-  snapshot per epoch.
-* Merges that need the previous result (current invoice versions, de-duplicated
-  poll counts, the last price per asset for labels, a report fed by labelled
-  ticks) keep an epoch-versioned table
-  in ``foreachBatch``: each batch reads the version before it and writes the
-  next, so a replayed batch recomputes the same version.
+* Running aggregates use Spark's own state store.  Windows are written when
+  they change (``update`` mode), and readers take the newest row of each; only
+  the word count re-emits its whole result (``complete`` mode).
+* Results that ``foreachBatch`` adds up (current invoice versions, de-duplicated
+  poll counts, a report fed by labelled ticks) are logs: each batch appends its
+  own part, and ``current_invoices`` and ``window_totals`` combine the parts.
+* The last price per asset and the highest seq are small tables, of which each
+  batch reads the version before it and writes the next, so a replayed batch
+  recomputes the same version.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.functions import DOWN, UP, clock_label, epoch_millis_to_time, floor_to, parse_event_time
-from tidemark.operators.invoices import item_count, latest_versions, merge_latest
+from tidemark.operators.invoices import combine_versions, item_count, latest_versions
 from tidemark.operators.messages import with_document
 from tidemark.operators.nested import flatten_invoices
 from tidemark.operators.quotes import extract_quotes, quote_price, to_ticks
@@ -97,6 +98,15 @@ def _snapshots(result: DataFrame, table: EpochTable, checkpoint: str) -> DataStr
     )
 
 
+def _changes(result: DataFrame, table: EpochTable, checkpoint: str) -> DataStreamWriter:
+    """The rows that each batch changed; ``table.read_newest`` gives the whole result."""
+    return (
+        result.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, epoch: table.append(batch, epoch))
+    )
+
+
 def invoice_files(stream: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
     """Invoice records arriving as files, flattened to line items in an append-only JSON folder."""
     check_output_for_checkpoint(stream.sparkSession, output, checkpoint)
@@ -148,7 +158,7 @@ def tick_window_report(
 ) -> DataStreamWriter:
     """The tick report kept over arriving tick lines; no tick is dropped for being late."""
     ticks = with_event_time(parse_tick_lines(lines))
-    return _snapshots(window_report(ticks, duration), table, checkpoint)
+    return _changes(window_report(ticks, duration), table, checkpoint)
 
 
 def quotes_to_ticks(
@@ -164,7 +174,7 @@ def quotes_to_ticks(
         previous = state.read_before(epoch)
         labelled = label_batch(extract_quotes(batch, distinct=False), previous).persist()
         try:
-            ticks.write(to_ticks(labelled), epoch)
+            ticks.append(to_ticks(labelled), epoch)
             state.write(next_state(previous, labelled), epoch)
         finally:
             labelled.unpersist()
@@ -181,10 +191,9 @@ def _report_partials(ticks: DataFrame, width_seconds: int) -> DataFrame:
     )
 
 
-def _merge_counts(previous: DataFrame, partial: DataFrame, keys: Sequence[str]) -> DataFrame:
-    measures = [c for c in previous.columns if c not in keys]
-    both = previous.unionByName(partial.select(*previous.columns))
-    return both.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in measures])
+def window_totals(parts: DataFrame, keys: Sequence[str] = ("asset", "window_start")) -> DataFrame:
+    """Add up the counts and sums that single batches logged per asset and window."""
+    return parts.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in parts.columns if c not in keys])
 
 
 def collect_then_report(
@@ -195,7 +204,7 @@ def collect_then_report(
     checkpoint: str,
     width_seconds: int = 600,
 ) -> DataStreamWriter:
-    """Label quotes as they land, log the ticks and keep the per-asset window report current.
+    """Label quotes as they land, log the ticks and what they add to the per-asset window report.
 
     The labelled batch is persisted: it feeds the tick log, the label state
     and the report.
@@ -206,10 +215,9 @@ def collect_then_report(
         labelled = label_batch(extract_quotes(batch, distinct=False), previous).persist()
         try:
             stored = to_ticks(labelled)
-            ticks.write(stored, epoch)
+            ticks.append(stored, epoch)
             timed = stored.withColumn("event_time", parse_event_time(F.col("Timestamp")))
-            partial = _report_partials(timed, width_seconds)
-            report.write(_merge_counts(report.read_before(epoch), partial, ["asset", "window_start"]), epoch)
+            report.append(_report_partials(timed, width_seconds), epoch)
             state.write(next_state(previous, labelled), epoch)
         finally:
             labelled.unpersist()
@@ -217,10 +225,10 @@ def collect_then_report(
     return responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
 
 
-def report_from_state(state: DataFrame, width_seconds: int = 600) -> DataFrame:
-    """The window report columns from the merged report state."""
+def report_from_state(parts: DataFrame, width_seconds: int = 600) -> DataFrame:
+    """The window report columns from what all batches logged."""
     end = F.timestamp_seconds(F.unix_seconds("window_start") + F.lit(width_seconds))
-    return state.select(
+    return window_totals(parts).select(
         "asset",
         "window_start",
         end.alias("window_end"),
@@ -255,7 +263,7 @@ def quote_failure_monitor(
             partial = fresh.groupBy("asset", window_start).agg(
                 F.count(F.lit(1)).alias("polls"), F.count_if(F.col("ok")).alias("ok")
             )
-            counts.write(_merge_counts(counts.read_before(epoch), partial, ["asset", "window_start"]), epoch)
+            counts.append(partial, epoch)
             seen = previous_mark.unionByName(fresh.select(F.col("seq").alias("max_seq")))
             high_water.write(seen.agg(F.max("max_seq").alias("max_seq")), epoch)
         finally:
@@ -265,18 +273,23 @@ def quote_failure_monitor(
 
 
 def invoice_upsert(invoices: DataFrame, table: EpochTable, checkpoint: str) -> DataStreamWriter:
-    """Keep one current record per invoice number as invoice records stream in."""
+    """Log the last-landed version of each invoice in a batch; ``current_invoices`` gives the current ones."""
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         staged = batch.withColumn("items", item_count())
         incoming = latest_versions(
             staged, carry=["CreatedTime", "StoreID", "PaymentMethod", "TotalAmount", "items"]
         ).select(*INVOICE_VERSION_SCHEMA.fieldNames())
-        table.write(merge_latest(table.read_before(epoch), incoming), epoch)
+        table.append(incoming, epoch)
 
     return invoices.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
 
 
+def current_invoices(table: EpochTable) -> DataFrame:
+    """One current record per invoice number, from the versions that ``invoice_upsert`` logged."""
+    return combine_versions(table.read_log())
+
+
 def message_window_counts(
     envelopes: DataFrame, table: EpochTable, checkpoint: str, width: str = "10 minutes"
 ) -> DataStreamWriter:
@@ -289,7 +302,7 @@ def message_window_counts(
         F.count_if(F.col("ok")).alias("decoded"),
         F.sum(line_rows).cast("long").alias("line_rows"),
     )
-    return _snapshots(counts.select(F.col("w.start").alias("window_start"), "messages", "decoded", "line_rows"), table, checkpoint)
+    return _changes(counts.select(F.col("w.start").alias("window_start"), "messages", "decoded", "line_rows"), table, checkpoint)
 
 
 def store_sales(envelopes: DataFrame, table: EpochTable, checkpoint: str) -> DataStreamWriter:
@@ -301,4 +314,4 @@ def store_sales(envelopes: DataFrame, table: EpochTable, checkpoint: str) -> Dat
         F.sum("ItemQty").cast("long").alias("quantity"),
         F.sum("TotalValue").alias("value"),
     )
-    return _snapshots(sales.select("StoreID", F.col("w.start").alias("hour_start"), "lines", "quantity", "value"), table, checkpoint)
+    return _changes(sales.select("StoreID", F.col("w.start").alias("hour_start"), "lines", "quantity", "value"), table, checkpoint)
