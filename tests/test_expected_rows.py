@@ -8,7 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from tidemark.operators.quotes import quote_price
-from tidemark.plans import invoices, messages, quotes
+from tidemark.plans import invoices, messages, quotes, ticks
 from tidemark.schemas import INVOICE_SCHEMA
 
 DAY = dt.datetime(2026, 3, 1)
@@ -57,6 +57,33 @@ def test_price_needs_a_real_object(spark):
     assert {r.body: r.price for r in rows} == bodies
 
 
+def test_each_currency_is_a_series(spark, scratch):
+    prices = [{"usd": 10.5, "eur": "9"}, {"usd": 10.2, "eur": "n/a"}, {"usd": 10.2, "eur": 9.7}]
+    rows = [(i, "coin", _at(i), 200, json.dumps({"coin": p})) for i, p in enumerate(prices, 1)]
+    spark.createDataFrame(rows, "seq long, asset string, fetched_at timestamp, status int, body string").write.parquet(f"{scratch}/quote_responses.parquet")
+    assert _rows(quotes.multi_currency_ticks(spark, scratch), "seq", "currency", "Behaviour", "Price", "raw_price") == [
+        (1, "eur", "Same", 9, 9.0), (1, "usd", "Same", 10, 10.5), (2, "usd", "Down", 10, 10.2), (3, "eur", "Up", 9, 9.7), (3, "usd", "Same", 10, 10.2),
+    ]
+
+
+def test_tick_file_reports(spark, scratch):
+    """One file with a repeated line, a fall labelled Up, a rise labelled Same and lines that hold no usable tick."""
+    tick = lambda minute, label, price: json.dumps({"Timestamp": f"2026-03-01 10:{minute:02}:00", "Behaviour": label, "Price": price}) + ","
+    lines = [
+        "[", tick(1, "Same", 10), tick(4, "Up", 11), tick(7, "Down", 11), tick(7, "Down", 11), tick(12, "Up", 9), tick(13, "Same", 12), tick(14, "Up", 13),
+        '{"Timestamp": "soon", "Behaviour": "flat", "Price": null}', "   ", "oops", "]",
+    ]
+    rows = [(i, "coin", "ticks.json", i, line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "line_id long, asset string, file_name string, line_no int, line string").write.parquet(f"{scratch}/tick_lines.parquet")
+    counts = ("lines", "blank", "bracket", "not_json", "bad_time", "null_price", "other_label", "repeats")
+    assert _rows(ticks.tick_file_quality(spark, scratch), *counts) == [(12, 1, 2, 1, 1, 1, 1, 1)]
+    assert _rows(ticks.tick_label_audit(spark, scratch), "ticks", "compared", "contradictions", "restarts") == [(8, 6, 1, 1)]
+    assert _rows(ticks.window_sliding(spark, scratch), "StartTime", "EndTime", F.round("Average_price", 4), "Ups", "Downs") == [
+        ("09:55", "10:05", 10.5, 1, 0), ("10:00", "10:10", 10.75, 1, 2), ("10:05", "10:15", 11.2, 2, 2), ("10:10", "10:20", 11.3333, 2, 0),
+    ]
+    assert _rows(ticks.window_average_rounded(spark, scratch), "StartTime", "Average_price") == [("10:00", 10.75), ("10:10", 11.33)]
+
+
 def _invoice(number, total, items, city="Pune"):
     return {
         "InvoiceNumber": number, "CreatedTime": 1_772_323_200_000, "StoreID": "S1", "TotalAmount": total, "DeliveryType": "HOME-DELIVERY",
@@ -76,6 +103,17 @@ def test_invoice_summaries_use_the_version_that_landed_last(spark, scratch):
     assert _rows(invoices.invoice_latest_version(spark, scratch), "InvoiceNumber", "TotalAmount", "items", "versions") == [("1", 10.0, 1, 2), ("2", 4.0, 1, 1)]
 
 
+def test_inconsistent_invoices(spark, scratch):
+    right = _invoice("1", 8.0, [("a", 1), ("b", 3)]) | {"NumberOfItems": 2}
+    wrong_line = _invoice("3", 5.0, [("b", 2)]) | {"NumberOfItems": 3}
+    wrong_line["InvoiceLineItems"][0]["TotalValue"] = 5.0
+    landed = [right, right | {"InvoiceNumber": "2", "TotalAmount": 9.0}, wrong_line]
+    texts = spark.createDataFrame([(json.dumps(r), _at(0), "f", i) for i, r in enumerate(landed)], "t string, file_time timestamp, source_file string, source_line int")
+    texts.select(F.from_json("t", INVOICE_SCHEMA).alias("r"), "file_time", "source_file", "source_line").select("r.*", "file_time", "source_file", "source_line").write.parquet(f"{scratch}/invoices.parquet")
+    found = invoices.invoice_consistency_check(spark, scratch)
+    assert _rows(found, "InvoiceNumber", "count_mismatch", "amount_mismatch", "bad_lines") == [("2", False, True, 0), ("3", True, False, 1)]
+
+
 def test_repeated_messages(spark, scratch):
     one, junk = b'{"InvoiceNumber":"1"}', b"\xff"
     rows = [(0, 5, one), (0, 7, one), (1, 1, b'{"InvoiceNumber":"2"}'), (1, 2, junk), (0, 9, junk), (1, 3, None), (1, 4, None), (1, 5, b""), (1, 6, b"")]
