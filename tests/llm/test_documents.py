@@ -81,6 +81,13 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert all(sorted(g) == list(range(len(g))) for _, g in rows.groupby("shard")["slot"])
 
 
+def test_shards_keep_pairs_together_when_nearly_all_are_pairs(spark):
+    texts = [f"{i // 2 if i < 3840 else i:08}" for i in range(4000)]
+    rows = sharding.shard_documents(documents(spark, texts), shards=24).toPandas()
+    assert (rows.groupby("text_crc32")["shard"].nunique() == 1).all()
+    assert rows.groupby("shard")["size"].sum().max() < 1.01 * rows["size"].sum() / 24
+
+
 def test_licence_phrases_and_notices(spark):
     texts = [None, "", "!!", "All rights\nreserved. x. CC-BY 4", "Released under the MIT License.", "general public licence", "rights reserved all"]
     rows = {r.doc_id: r for r in license_scan.scan_licenses(documents(spark, texts)).collect()}

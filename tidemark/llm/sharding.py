@@ -1,64 +1,48 @@
-"""Shards of equal size that keep linked documents together, by balanced label propagation."""
+"""Shards of equal size that keep equal texts together."""
 
 from __future__ import annotations
 
+import heapq
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.running import shuffled_chunks, with_total_before
 from tidemark.llm.scratch import Scratch, with_small_side
 
-#: A group of linked documents larger than this share of a shard is led by several of its documents.
-LED_SHARE = 0.5
-
-
-def equal_text_links(rows: DataFrame, shard_bytes: float) -> DataFrame:
-    """Link the rows (row, size, same) that agree in ``same`` to a leader: (row, near).
-
-    A large group is dealt to several leaders, each for as much as fits well
-    into a shard.  A leader is linked to itself.
-    """
-    groups = rows.where("same is not null").groupBy("same").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).where("n > 1")
-    parts = F.ceil(F.col("bytes") / (shard_bytes * LED_SHARE))
-    members = with_small_side(rows, groups.select("same", parts.alias("parts")), ["same"], "inner")
-    members = members.select("row", "same", F.pmod(F.xxhash64(F.lit("part"), "row"), F.col("parts")).alias("part"))
-    leaders = members.groupBy("same", "part").agg(F.min("row").alias("near"))
-    return with_small_side(members, leaders, ["same", "part"], "inner").select("row", "near")
+#: Texts whose copies fill more than this share of a shard are placed one by one.
+LARGE = 0.001
+#: Share by which a shard may be overfilled to keep a text's copies together.
+SLACK = 0.005
 
 
-def propagate(nodes: DataFrame, links: DataFrame, shards: int, capacity: float, scratch: Scratch, rounds: int = 5) -> DataFrame:
-    """Move linked ``nodes`` (row, size) to where those they follow are; returns (row, size, shard).
+def place_large(groups: list[tuple[int, int, int]], shards: int, capacity: float) -> tuple[dict[int, list[tuple[int, int]]], list[float]]:
+    """Deal groups (same, documents, bytes) of equal texts to shards, the largest first.
 
-    They start in random shards.  Each round a node wants the shard of most
-    of the nodes it follows by ``links`` (row, near), where near <= row, so
-    that no two nodes swap places for ever.  A shard takes wishes in random
-    order up to the ``capacity`` it has left.  It ends when no node moves.
+    Each goes to the least filled shard.  A group without room there has
+    none anywhere; it fills that shard and goes on in the next one.  Returns
+    the parts (shard, documents) of each group, and the bytes in each shard.
     """
-    placed = scratch.keep(nodes.withColumn("shard", F.pmod(F.xxhash64(F.lit("start"), "row"), F.lit(shards)).cast("int")))
-    followed = links.where("near != row")
-    for turn in range(rounds):
-        near = placed.select(F.col("row").alias("near"), F.col("shard").alias("there"))
-        wishes = followed.join(near, "near").groupBy("row").agg(F.mode("there", True).alias("to"))
-        wishes = scratch.keep(placed.join(wishes, "row").where("to != shard"))
-        n = wishes.count()
-        if not n:
-            break
-        used = {r["shard"]: r["bytes"] for r in placed.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()}
-        free = F.element_at(F.array(*(F.lit(float(capacity - used.get(k, 0))) for k in range(shards))), F.col("to") + 1)
-        rank = F.xxhash64(F.lit(turn), "row")
-        queue = with_total_before(wishes.withColumn("rank", rank), "to", "size", "before", ["rank", "row"], shuffled_chunks(F.col("rank"), n))
-        moved = scratch.keep(queue.where(F.col("before") + F.col("size") <= free).select("row", "to"))
-        if moved.isEmpty():
-            break
-        placed = scratch.keep(placed.join(moved, "row", "left").select("row", "size", F.coalesce("to", "shard").alias("shard")))
-    return placed
+    filled = [(0.0, k) for k in range(shards)]
+    parts: dict[int, list[tuple[int, int]]] = {}
+    for same, n, total in sorted(groups, key=lambda g: (-g[2], g[0])):
+        size, parts[same] = total / n, []
+        while n:
+            used, k = filled[0]
+            fits = used + n * size <= capacity * (1 + SLACK)
+            here = n if fits else min(n, max(1, int((capacity - used) / size)))
+            heapq.heapreplace(filled, (used + here * size, k))
+            parts[same].append((k, here))
+            n -= here
+    return parts, [used for used, _ in sorted(filled, key=lambda x: x[1])]
 
 
 def _levels(sizes: list[tuple[int, int, int]], shards: int) -> dict[int, int]:
-    """Fill level of each size class (class, bytes, largest), the largest documents first.
+    """Fill level of each size class (class, bytes, largest), the largest groups first.
 
-    A new level begins once the smaller documents can even out what the
-    larger ones leave uneven.
+    A new level begins once the smaller groups can even out what the larger
+    ones leave uneven.
     """
     levels, level, largest, below = {}, 0, 0, sum(b for _, b, _ in sizes)
     for kind, total, most in sorted(sizes, reverse=True):
@@ -90,45 +74,53 @@ def shard_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     0.  A null text has no bytes and is linked with nothing; repeated rows
     are documents of their own with equal texts.  Other columns are ignored.
 
-    Equal texts are placed by label propagation under the capacity of a
-    shard.  All other documents then fill the shards to one height, large
-    ones first, in levels: each level evens out what the one before left.
+    Equal texts are one group, which is only divided if no shard has room for
+    all of it.  The large groups are placed first, one by one.  The others
+    then fill the shards to one height, in levels: each level evens out what
+    the one before left.
     """
-    scratch = Scratch(docs.sparkSession, "sharding")
+    spark = docs.sparkSession
+    scratch = Scratch(spark, "sharding")
     data = F.col(text).cast("string").cast("binary")
-    rows = scratch.keep(docs.select(
+    rows = docs.select(
         F.col(key).alias("key"), (F.coalesce(F.octet_length(data), F.lit(0)).cast("long") + 8).alias("size"),
         F.coalesce(F.crc32(data), F.lit(0)).cast("long").alias("text_crc32"), F.when(data.isNotNull(), F.xxhash64(data)).alias("same"),
         F.monotonically_increasing_id().alias("row"),
-    ))
-    n, total = rows.agg(F.count("*"), F.sum("size")).first()
+    )
+    rows = scratch.keep(rows.withColumn("same", F.coalesce("same", F.xxhash64(F.lit("null"), "row"))))
+    groups = scratch.keep(rows.groupBy("same").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")))
+    n, total = groups.agg(F.sum("n"), F.sum("bytes")).first()
     capacity = (total or 0) / shards
-    links = scratch.keep(equal_text_links(rows, max(capacity, 1)))
-    placed = propagate(with_small_side(rows.select("row", "size"), links.select("row"), ["row"], "left_semi"), links, shards, capacity, scratch)
-    loose = with_small_side(rows, placed.select("row"), ["row"], "left_anti")
+    is_large = F.col("bytes") > capacity * LARGE
+    parts, used = place_large([tuple(r) for r in groups.where(is_large).collect()], shards, capacity)  # at most shards / LARGE rows
 
-    kind = F.length(F.bin("size"))
-    sizes = [tuple(r) for r in loose.groupBy(kind.alias("kind")).agg(F.sum("size"), F.max("size")).collect()]  # a row per power of two
+    small, kind = groups.where(~is_large), F.length(F.bin("bytes"))
+    sizes = [tuple(r) for r in small.groupBy(kind.alias("kind")).agg(F.sum("bytes"), F.max("bytes")).collect()]  # a row per power of two
     levels = _levels(sizes, shards)
     level = F.lit(0)
     for k, at in levels.items():
         level = F.when(kind == k, at).otherwise(level)
-    rank = F.xxhash64(F.lit("fill"), "row")
-    queue = loose.select("row", "size", level.alias("level"), rank.alias("rank"))
-    queue = scratch.keep(with_total_before(queue, "level", "size", "before", ["rank", "row"], shuffled_chunks(F.col("rank"), n)))
-
-    filled = {r["shard"]: float(r["bytes"]) for r in placed.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()}
-    used = [filled.get(k, 0.0) for k in range(shards)]
+    rank = F.xxhash64(F.lit("fill"), "same")
+    queue = small.select("same", "bytes", level.alias("level"), rank.alias("rank"))
+    queue = scratch.keep(with_total_before(queue, "level", "bytes", "before", ["rank", "same"], shuffled_chunks(F.col("rank"), n or 0)))
     shard = F.lit(0)
     for at in sorted(set(levels.values())):
         more = sum(b for k, b, _ in sizes if levels[k] == at)
         ends = F.array(*map(F.lit, _shares(used, more)[:-1]))
-        here = F.size(F.filter(ends, lambda end: end <= F.col("before") + F.col("size") / 2))
+        here = F.size(F.filter(ends, lambda end: end <= F.col("before") + F.col("bytes") / 2))
         shard = F.when(F.col("level") == at, here).otherwise(shard)
-        for r in queue.where(F.col("level") == at).groupBy(here.alias("shard")).agg(F.sum("size").alias("bytes")).collect():
+        for r in queue.where(F.col("level") == at).groupBy(here.alias("shard")).agg(F.sum("bytes").alias("bytes")).collect():
             used[r["shard"]] += r["bytes"]
 
-    dealt = placed.select("row", "shard").union(queue.select("row", shard.alias("shard")))
-    numbered = dealt.select("row", "shard", F.lit(1).cast("long").alias("one"), F.xxhash64(F.lit("slot"), "row").alias("rank"))
-    numbered = with_total_before(numbered, "shard", "one", "slot", ["rank", "row"], shuffled_chunks(F.col("rank"), n))
-    return rows.join(numbered, "row").select(F.col("key").alias(key), "size", "text_crc32", "shard", "slot")
+    whole = spark.createDataFrame([(same, p[0][0]) for same, p in parts.items() if len(p) == 1], "same long, shard int")
+    dealt = with_small_side(rows, scratch.keep(queue.select("same", shard.alias("shard")).union(whole)), ["same"], "inner").drop("same")
+    divided = [(same, [k for k, _ in p], list(accumulate(m for _, m in p))[:-1]) for same, p in parts.items() if len(p) > 1]
+    if divided:
+        copies = rows.join(F.broadcast(spark.createDataFrame(divided, "same long, shards array<int>, ends array<long>")), "same")
+        copies = copies.withColumn("one", F.lit(1).cast("long")).withColumn("rank", F.xxhash64(F.lit("part"), "row"))
+        copies = with_total_before(copies, "same", "one", "copy", ["rank", "row"], shuffled_chunks(F.col("rank"), n))
+        part = F.size(F.filter("ends", lambda end: end <= F.col("copy"))) + 1
+        dealt = dealt.unionByName(copies.select("key", "size", "text_crc32", "row", F.element_at("shards", part).alias("shard")))
+    dealt = scratch.keep(dealt.withColumn("one", F.lit(1).cast("long")).withColumn("rank", F.xxhash64(F.lit("slot"), "row")))
+    numbered = with_total_before(dealt, "shard", "one", "slot", ["rank", "row"], shuffled_chunks(F.col("rank"), n or 0))
+    return numbered.select(F.col("key").alias(key), "size", "text_crc32", "shard", "slot")
