@@ -88,6 +88,15 @@ def test_shards_keep_pairs_together_when_nearly_all_are_pairs(spark):
     assert rows.groupby("shard")["size"].sum().max() < 1.01 * rows["size"].sum() / 24
 
 
+def test_a_hot_text_leaves_pairs_together(spark):
+    texts = [f"{0 if i < 1300 else i // 2 if i < 3300 else i:08}" for i in range(4000)]
+    rows = sharding.shard_documents(documents(spark, texts), shards=24).toPandas()
+    hot = rows.doc_id < 1300
+    assert (rows[~hot].groupby("text_crc32")["shard"].nunique() == 1).all()
+    assert rows[hot]["shard"].nunique() == 8  # 7.8 shards' worth
+    assert rows.groupby("shard")["size"].sum().max() < 1.01 * rows["size"].sum() / 24
+
+
 def test_licence_phrases_and_notices(spark):
     texts = [None, "", "!!", "All rights\nreserved. x. CC-BY 4", "Released under the MIT License.", "general public licence", "rights reserved all"]
     rows = {r.doc_id: r for r in license_scan.scan_licenses(documents(spark, texts)).collect()}
