@@ -70,6 +70,14 @@ def test_mix_meets_targets(spark):
     assert (abs(sums.taken - sums.target) <= 0.01 * sums.target + 2).all()
 
 
+def test_mix_meets_the_targets_of_tiny_sources(spark):
+    words = spark.range(60).selectExpr("id doc_id", "repeat('a ', 100000) text", "'large' source")
+    tiny = spark.createDataFrame([(100, "a b c", "tiny"), (101, "a", "tinier")], "doc_id long, text string, source string")
+    rows = mixing.mix_sources(words.union(tiny), weights=(1.0,)).toPandas().set_index("doc_id")
+    assert rows.taken[100] == 6 and rows.taken[101] == 2
+    assert rows.taken.sum() == pytest.approx(rows.groupby("source").target.first().sum(), abs=1)
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rng = random.Random(3)
     texts = [None, "", "é"] + ["copy " * 30] * 6 + ["x" * rng.randrange(2000) for _ in range(600)]
