@@ -12,6 +12,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tidemark.llm import decontaminate, language_id, license_scan, mixing, nearest, ngram_join, sharding, toxicity, warc_zip
 from tidemark.llm.components import connected_components
 from tidemark.llm.scratch import Scratch
@@ -123,6 +124,13 @@ def test_languages_and_spans(spark):
     assert [(s.start, s.end, s.lang) for s in got[3].spans] == [(0, 16, "en"), (16, 24, "de")]
 
 
+def test_texts_pass_when_no_language_could_be_learned(spark):
+    docs = documents(spark, ["plain words", "слова", None, "", "12 !?"])
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1]
+    found = language_id.identify(docs, language_id.train(docs)).orderBy("doc_id").collect()
+    assert [(r.lang_pred, r.score, r.spans) for r in found] == [(None, 0.0, [])] * 2 + [("und", 0.0, [])] * 3
+
+
 def test_best_path_equals_exhaustive_search():
     scores = np.random.default_rng(2).normal(size=(6, 3)).astype(np.float32)
     value = lambda path: sum(scores[i, k] for i, k in enumerate(path)) - 0.7 * sum(a != b for a, b in zip(path, path[1:]))

@@ -190,7 +190,8 @@ def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "te
     best labelling overall pays ``penalty`` for each change of language.  The
     language of most words names the text, ties going to the first by name;
     ``score`` is its share.  Null, empty and letterless texts give ``und``, 0
-    and no spans.  Other columns are ignored.
+    and no spans.  If the model knows no language, all others give null, 0 and
+    no spans.  Other columns are ignored.
     """
     kind = docs.schema[key].dataType.simpleString()
 
@@ -226,6 +227,7 @@ def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "te
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     if not model.languages:
         empty = F.lit(None).cast("array<struct<start:long,end:long,lang:string>>")
-        return rows.select(F.col("key").alias(key), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.coalesce(empty, F.array()).alias("spans"))
+        unknown = F.when(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)), None).otherwise("und")
+        return rows.select(F.col("key").alias(key), unknown.alias("lang_pred"), F.lit(0.0).alias("score"), F.coalesce(empty, F.array()).alias("spans"))
     found = rows.mapInArrow(run, f"key {kind}, lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>")
     return found.withColumnRenamed("key", key)
