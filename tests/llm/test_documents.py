@@ -157,6 +157,14 @@ def test_benchmark_passages_with_edits(spark):
     assert (got[2].start, got[2].end, got[2].item_id) == (2, 18, 7)
 
 
+def test_long_benchmark_passages_may_have_a_tenth_edited(spark):
+    item = "".join(random.Random(6).choices("abcdefghij", k=12_000))
+    edited = "".join("z" if i % 11 == 5 else c for i, c in enumerate(item))
+    bench = spark.createDataFrame([(7, item), (8, "a short passage of text")], "item_id long, text string")
+    got = decontaminate.find_benchmark(documents(spark, ["x", f"one {edited} two", "y"]), bench).collect()
+    assert [(r.doc_id, r.item_id, r.start, r.end, r.edits) for r in got] == [(1, 7, 1, 2, edited.count("z"))]
+
+
 def test_nearest_equals_brute_force(spark):
     data = np.random.default_rng(1).normal(size=(300, 12)).astype(np.float32).astype(float)
     data[5] = data[6]

@@ -13,10 +13,10 @@ from tidemark.llm.words import slices, texts_of
 
 #: Bytes in a q-gram; eight make one 64-bit number.
 Q = 8
-#: Zero bytes between texts searched together, more than any edit budget.
-GAP = 1 << 10
 #: Benchmark text that one pass over the documents looks for.
 BLOCK_BYTES = 1 << 20
+#: Characters of texts, and costs, that are aligned at a time.
+CELLS = 1 << 22
 _SPREAD, _BITS = np.uint64(0x9E3779B97F4A7C15), 22
 
 
@@ -32,7 +32,7 @@ def _grams(data: bytes) -> np.ndarray:
 
 def _budget(size: int, rate: float) -> int:
     """Edits allowed in an item: ``rate`` of its bytes, as long as one q-gram is sure to survive them."""
-    return min(int(size * rate), (size - Q) // Q, GAP - 1)
+    return min(int(size * rate), (size - Q) // Q)
 
 
 def align(items: list[bytes], texts: list[bytes], shifts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,6 +68,7 @@ class _Items:
         self.ids, self.texts = ids, texts
         sizes = np.array([len(t) for t in texts], np.int64)
         self.budgets = np.array([_budget(len(t), rate) for t in texts], np.int64)
+        self.gap = 2 * int(self.budgets.max()) + 2  # zero bytes between texts searched together, more than any edits span
         self.least = sizes - Q + 1 - self.budgets * Q
         grams = np.concatenate([_grams(t) for t in texts])
         counts = sizes - Q + 1
@@ -92,26 +93,30 @@ class _Items:
         hit = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
         item = self.owner[hit]
         width = np.maximum(self.budgets[item], 1)
-        band = (np.repeat(at, n) - self.place[hit] + GAP) // width
-        span = np.int64(len(data) + 2 * GAP)
+        band = (np.repeat(at, n) - self.place[hit] + self.gap) // width
+        span = np.int64(len(data) + 2 * self.gap)
         keys, counts = np.unique(np.concatenate([item * span + band, item * span + band - 1]), return_counts=True)
         item, band = keys // span, keys % span
         enough = counts >= self.least[item]
-        return [(int(i), int(b * max(self.budgets[i], 1) - GAP)) for i, b in zip(item[enough], band[enough], strict=True)]
+        return [(int(i), int(b * max(self.budgets[i], 1) - self.gap)) for i, b in zip(item[enough], band[enough], strict=True)]
 
     def matches(self, data: bytes) -> list[tuple[int, int, int, int]]:
         """(start, end, item, edits) of the occurrences in ``data``, the best of those that overlap."""
-        regions = self.regions(data)
-        if not regions:
-            return []
-        budgets = [int(self.budgets[i]) for i, _ in regions]
-        lows = [max(0, diagonal - budget) for (_, diagonal), budget in zip(regions, budgets, strict=True)]
-        items, shifts = [self.texts[i] for i, _ in regions], 4 * max(budgets) + 4
-        edits, starts, ends = align(items, [data[low : low + len(t) + shifts] for low, t in zip(lows, items, strict=True)], shifts)
-        found = {
-            (i, int(e), low + int(a), low + int(b))
-            for (i, _), budget, low, e, a, b in zip(regions, budgets, lows, edits, starts, ends, strict=True) if e <= budget
-        }
+        regions = sorted(self.regions(data), key=lambda region: -len(self.texts[region[0]]))
+        found: set[tuple[int, int, int, int]] = set()
+        while regions:
+            longest = regions[0][0]
+            shifts = 4 * int(self.budgets[longest]) + 4
+            n = max(1, CELLS // (len(self.texts[longest]) + shifts))
+            some, regions = regions[:n], regions[n:]
+            budgets = [int(self.budgets[i]) for i, _ in some]
+            lows = [max(0, diagonal - budget) for (_, diagonal), budget in zip(some, budgets, strict=True)]
+            items = [self.texts[i] for i, _ in some]
+            edits, starts, ends = align(items, [data[low : low + len(t) + shifts] for low, t in zip(lows, items, strict=True)], shifts)
+            found.update(
+                (i, int(e), low + int(a), low + int(b))
+                for (i, _), budget, low, e, a, b in zip(some, budgets, lows, edits, starts, ends, strict=True) if e <= budget
+            )
         kept: list[tuple[int, int, int, int]] = []
         for i, edits, start, end in sorted(found):
             if not any(i == other and start < e and s < end for s, e, other, _ in kept[::-1]):
@@ -144,14 +149,15 @@ def find_benchmark(
     def search(ids: list[int], texts: list[bytes]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = _Items(ids, texts, rate)
+            gap = wanted.gap
             for batch in batches:
                 for piece in slices(batch, 4 << 20):
                     found = [_plain(t) for t in texts_of(piece.column(1))]
-                    starts = np.cumsum([GAP, *(len(t) + GAP for t in found)])
-                    data = b"\0" * GAP + (b"\0" * GAP).join(found) + b"\0" * GAP
+                    starts = np.cumsum([gap, *(len(t) + gap for t in found)])
+                    data = b"\0" * gap + (b"\0" * gap).join(found) + b"\0" * gap
                     out = []
                     for start, end, i, edits in wanted.matches(data):
-                        row = int(np.searchsorted(starts, start + GAP // 2, "right")) - 1
+                        row = int(np.searchsorted(starts, start + gap // 2, "right")) - 1
                         first = int(starts[row])
                         before = data.count(b" ", first, max(start, first))
                         out.append((row, ids[i], before, before + 1 + data.count(b" ", max(start, first), end), edits))
