@@ -114,6 +114,11 @@ def test_licence_phrases_and_notices(spark):
     assert not any(rows[i].places for i in (0, 1, 2, 5, 6)) and rows[0].n_words == 0
 
 
+def test_a_notice_without_its_rarest_words(spark):
+    text = "free of charge to any person obtaining a copy of this software"
+    assert [p.label for p in license_scan.scan_licenses(documents(spark, [text])).first().places] == ["mit"]
+
+
 def test_languages_and_spans(spark):
     words = {"en": "the house with green windows and old doors", "de": "das haus mit grünen fenstern und alten türen", "ru": "дом с зелёными окнами и старыми дверями"}
     texts = [w for w in words.values() for _ in range(5)]

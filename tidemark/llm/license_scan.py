@@ -1,4 +1,4 @@
-"""Find licence statements in documents with a positional index of rare licence words."""
+"""Find licence statements in documents with a positional index of their key phrases."""
 
 from __future__ import annotations
 
@@ -47,8 +47,6 @@ NOTICES = [
 ]
 
 _WORD_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256))
-#: Words of a notice, rarest in the corpus first, that can bring it up as a candidate.
-ANCHORS = 3
 
 
 def _words(text: bytes | None) -> list[bytes]:
@@ -71,7 +69,7 @@ def _document_counts(vocabulary: frozenset[bytes]):
 
 
 class _Index:
-    """Postings (notice, position) of each notice's rarest words."""
+    """Postings (notice, position) of the rarest word of each notice's key phrase."""
 
     def __init__(self, notices: list[Notice], weights: dict[bytes, float], least: float):
         self.least, self.notices, self.postings = least, [], {}
@@ -79,8 +77,8 @@ class _Index:
             words, must = notice.text.encode().split(), notice.must.encode().split()
             at = next(i for i in range(len(words)) if words[i : i + len(must)] == must)
             self.notices.append((words, at, must, [weights[w] for w in words]))
-            for i in sorted(range(len(words)), key=lambda i: -weights[words[i]])[:ANCHORS]:
-                self.postings.setdefault(words[i], []).append((k, i))
+            rarest = max(range(at, at + len(must)), key=lambda i: weights[words[i]])
+            self.postings.setdefault(words[rarest], []).append((k, rarest))
 
     def places(self, words: list[bytes]) -> list[tuple[int, int, float]]:
         """(notice, start, score) of all statements in a text, by start."""
@@ -107,9 +105,9 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", noti
 
     Words are runs of a-z, 0-9 and characters beyond ASCII after lower-casing
     A-Z.  A first pass counts in how many documents each licence word stands.
-    The rarest words of each notice then form a positional index: their
-    places in a text, less their places in the notice, give the statement's
-    possible starts.  A start counts if the notice's key phrase stands there
+    The rarest word of each notice's key phrase then forms a positional index:
+    its places in a text, less its place in the notice, give all possible
+    starts of the statement.  A start counts if the notice's key phrase stands there
     and the words found in place hold at least ``least`` of its rarity.
     """
     notices = PHRASES + NOTICES if notices is None else notices
