@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, language_id, license_scan, mixing, nearest, ngram_join, sharding, toxicity, warc_zip
+from tidemark.llm import decontaminate, language_id, lexical, license_scan, main_text, mixing, nearest, ngram_join, repetitions, sharding, toxicity, warc_zip
+from tidemark.llm.page_examples import example_pages
 from tidemark.llm.scratch import Scratch, with_small_side
 from tidemark.workspace import read_table
 
@@ -81,3 +82,29 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Longest periodic run of each document, and digests of all its runs and of the text without repeats."""
+    found = repetitions.find_repetitions(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    lines = F.concat(F.array_join(F.transform("runs", line), "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    top = found.withColumn("top", longest)
+    length, period = F.col("top.length"), -F.col("top.col3")
+    return top.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.col2")).alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page, with its length in code points."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_text(pages, main_text.train(spark, example_pages())).withColumn("n_chars", F.length("text").cast("long"))
