@@ -21,6 +21,8 @@ def test_only_whole_objects_pass(spark):
     texts = {
         '{"Price":1}': True, ' {"a":{"b":1}} ': True, "{}": True, '{"a":"} {"}': True, '{"a":"\\"} {"}': True,
         '{"Price":1} {"Price":2}': False, "{'Price':1}": False, '{"a":1}{"a":2}': False, '{"a":1} x': False, "[1]": False,
+        '{"a":1}}': False, '{"a":1}5}': False, '{"a":1} x {"a":2}': False, '{"a":1}, {"a":2}': False, '{"a":1}],[{"a":2}': False, '{"a":1': False,
+        '{"a":[1,{"b":"]}"}]}': True, '{"a":1},"b":{}': False, "": False, None: False, '\t{"a":"é\\u00e9"}\n': True,
     }
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json_object("t").alias("ok")).collect()
     assert {r.t: r.ok for r in rows} == texts

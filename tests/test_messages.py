@@ -68,3 +68,11 @@ def test_schema_inference_lists_fields(spark, tables_dir):
     assert rows["InvoiceNumber"] == ("string", "string")
     assert rows["CreatedTime"] == ("bigint", "bigint")
     assert rows["InvoiceLineItems[].ItemQty"][1] == "int"
+
+
+def test_quoted_nan_and_infinity_are_no_numbers(spark):
+    # A message made up for the test.
+    text = '{"InvoiceNumber":"1","TotalAmount":"Infinity","CGST":1.5,"InvoiceLineItems":[{"ItemPrice":"NaN","TotalValue":"-Infinity","ItemQty":2}]}'
+    doc = with_document(_envelopes(spark, [text.encode()])).select("doc.*").first()
+    assert doc.TotalAmount is None and doc.CGST == 1.5
+    assert tuple(doc.InvoiceLineItems[0]) == (None, None, None, 2, None)

@@ -19,24 +19,18 @@ def _col(c) -> Column:
 JSON_WHITE_SPACE = " \t\n\r\f\x0b"
 
 
-def object_shaped(text) -> Column:
-    """True when the text can only be one object with double-quoted keys.
+def is_json_object(text) -> Column:
+    """True when the text is one JSON object with double-quoted keys and nothing else, false otherwise (never null).
 
-    Spark's JSON parsers stop after the first value and accept single quotes,
-    so ``{"a": 1} junk``, ``{"a": 1} {"a": 2}`` and ``{'a': 1}`` would
-    otherwise pass as an object.  Only a text in which one object seems to
-    follow another is looked at again without its quoted strings.
+    Spark's JSON functions stop after the first value and accept single
+    quotes, so ``{"a": 1}}``, ``{"a": 1}, {"a": 2}`` and ``{'a': 1}`` would
+    otherwise pass.  As the first element of an array that holds one more,
+    the text must be read to its end, and as one value, for the array to
+    have two.
     """
-    trimmed = F.btrim(_col(text), F.lit(JSON_WHITE_SPACE))
-    unquoted = F.regexp_replace(trimmed, r'"(?:[^"\\]|\\.)*+"', "")
-    single = F.when(trimmed.rlike(r"\}\s*\{"), ~unquoted.rlike(r"\}\s*\{")).otherwise(True)
-    return trimmed.rlike(r'^\{\s*["}]') & F.endswith(trimmed, F.lit("}")) & single
-
-
-def is_json_object(text) -> Column:
-    """True when the text is a JSON object and nothing else, false otherwise (never null)."""
     t = _col(text)
-    return F.coalesce(object_shaped(t) & F.json_object_keys(t).isNotNull(), F.lit(False))
+    begins = F.btrim(t, F.lit(JSON_WHITE_SPACE)).rlike(r'^\{\s*["}]')
+    return F.coalesce(begins & (F.json_array_length(F.concat(F.lit("["), t, F.lit(",1]"))) == 2), F.lit(False))
 
 
 def trim_json_line(line) -> Column:

@@ -18,6 +18,9 @@ from tidemark.functions import is_json_object
 from tidemark.operators.common import evaluate_once
 from tidemark.schemas import INVOICE_SCHEMA
 
+#: Quoted ``NaN`` and ``Infinity`` are text, not numbers.
+NUMBER_OPTIONS = {"allowNonNumericNumbers": "false"}
+
 REASON_NULL_VALUE = "null_value"
 REASON_EMPTY_VALUE = "empty_value"
 REASON_NOT_JSON = "not_json"
@@ -37,13 +40,13 @@ def decodable(value: str = "value") -> Column:
 
 def decode(value: str = "value", schema: T.StructType = INVOICE_SCHEMA) -> Column:
     """The decoded document, null when the value does not decode."""
-    return F.when(decodable(value), F.from_json(payload_text(value), schema))
+    return F.when(decodable(value), F.from_json(payload_text(value), schema, NUMBER_OPTIONS))
 
 
 def with_document(messages: DataFrame, value: str = "value", schema: T.StructType = INVOICE_SCHEMA) -> DataFrame:
     """Add ``ok`` and ``doc``; the payload is parsed once, whatever filters follow."""
     with_ok = evaluate_once(messages, {"ok": decodable(value)})
-    return evaluate_once(with_ok, {"doc": F.when(F.col("ok"), F.from_json(payload_text(value), schema))})
+    return evaluate_once(with_ok, {"doc": F.when(F.col("ok"), F.from_json(payload_text(value), schema, NUMBER_OPTIONS))})
 
 
 def item_list_size(doc: str = "doc") -> Column:

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import finite_number, stamp_seconds, whole_price
-from tidemark.functions.jsontext import object_shaped
+from tidemark.functions import finite_number, is_json_object, stamp_seconds, whole_price
 from tidemark.operators.common import evaluate_once
 
 KIND_OK = "ok"
@@ -29,7 +28,7 @@ def asset_quotes(body: Column, asset: Column) -> Column:
     Text that merely holds an object inside a string gives null.  Only bodies
     with a string that may begin like an object are parsed again to tell.
     """
-    outer = F.when(object_shaped(body), F.from_json(body, "map<string,string>"))
+    outer = F.when(is_json_object(body), F.from_json(body, "map<string,string>"))
     kind = F.schema_of_variant(F.try_element_at(F.from_json(body, "map<string,variant>"), asset))
     is_object = F.when(body.rlike(r':\s*"\s*[{\\]'), F.startswith(kind, F.lit("OBJECT"))).otherwise(True)
     return F.when(is_object, F.from_json(F.try_element_at(outer, asset), "map<string,string>"))

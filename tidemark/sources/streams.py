@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from tidemark.schemas import INVOICE_SCHEMA
 from tidemark.sources.json_files import infer_schema as infer_folder_schema
-from tidemark.workspace import table_path
+from tidemark.workspace import HadoopFs, table_path
 
 
 #: Spark's file sources skip files older than this, next to the newest one seen; its own default is a week.
@@ -60,8 +60,10 @@ def read_table_stream(
     A table may be one file or a folder of files; new files appearing in
     the folder are picked up by later micro-batches.
     """
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = _files(spark, schema, max_files_per_trigger)
+    path = table_path(tables_dir, name)
+    reader = _files(spark, spark.read.parquet(path).schema, max_files_per_trigger)
+    if HadoopFs(spark, path).is_folder(path):
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 

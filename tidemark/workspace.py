@@ -66,6 +66,9 @@ class HadoopFs:
     def exists(self, path: str) -> bool:
         return bool(self.fs.exists(self._path_cls(path)))
 
+    def is_folder(self, path: str) -> bool:
+        return bool(self.fs.getFileStatus(self._path_cls(path)).isDirectory())
+
     def list_names(self, path: str) -> list[str]:
         p = self._path_cls(path)
         if not self.fs.exists(p):
