@@ -53,8 +53,15 @@ def main(argv: list[str] | None = None) -> int:
     msgs.add_argument("--out", required=True)
     msgs.add_argument("--checkpoint", required=True)
     msgs.add_argument("--trigger", default="1 minute")
+    ticks = sub.add_parser("collect-ticks", help="label quote responses as they land and keep a folder of tick files")
+    ticks.add_argument("--input", required=True, help="folder in which files of landed responses appear")
+    ticks.add_argument("--format", default="json", choices=["json", "parquet"])
+    ticks.add_argument("--out", required=True, help="tick folder, with a subfolder per asset")
+    ticks.add_argument("--state", required=True, help="folder for what a restart needs")
+    ticks.add_argument("--trigger", default="1 minute")
+    ticks.add_argument("--once", action="store_true", help="stop once everything that has landed is stored")
     args = parser.parse_args(argv)
-    if args.command in ("tick-report", "word-count", "invoice-files", "invoice-messages"):
+    if args.command in ("collect-ticks", "tick-report", "word-count", "invoice-files", "invoice-messages"):
         return _long_running(args)
 
     from tidemark.plans.catalog import JOBS
@@ -79,9 +86,18 @@ def main(argv: list[str] | None = None) -> int:
 def _long_running(args: argparse.Namespace) -> int:
     """The collector-report and streaming commands."""
     from tidemark.operators.ticks import window_report, with_event_time
+    from tidemark.plans.streams import keep_tick_folder
+    from tidemark.schemas import QUOTE_RESPONSE_SCHEMA
     from tidemark.sinks.files import console_writer, show
     from tidemark.sources.json_files import read_tick_files
-    from tidemark.sources.streams import read_invoice_files, read_socket_lines, read_text_stream, read_topic
+    from tidemark.sources.streams import (
+        read_invoice_files,
+        read_json_stream,
+        read_parquet_stream,
+        read_socket_lines,
+        read_text_stream,
+        read_topic,
+    )
     from tidemark.streaming import jobs, runner
 
     spark = SparkSession.builder.appName(f"tidemark-{args.command}").getOrCreate()
@@ -90,7 +106,15 @@ def _long_running(args: argparse.Namespace) -> int:
         report = window_report(with_event_time(read_tick_files(spark, args.ticks)), args.window, keys=())
         show(report.orderBy("window_start").select("StartTime", "EndTime", "Average_price", "Ups", "Downs"), args.rows)
         return 0
-    if args.command == "word-count":
+    if args.command == "collect-ticks":
+        read = read_json_stream if args.format == "json" else read_parquet_stream
+        responses = read(spark, args.input, QUOTE_RESPONSE_SCHEMA, max_files_per_trigger=None)
+        writer = keep_tick_folder(responses, args.out, args.state)
+        if args.once:
+            runner.run_available(writer, "collect-ticks")
+            return 0
+        query = runner.start(writer, "collect-ticks", args.trigger)
+    elif args.command == "word-count":
         lines = read_text_stream(spark, args.lines_dir) if args.lines_dir else read_socket_lines(spark, args.host, args.port)
         query = runner.start(console_writer(jobs.running_word_counts(lines)), name="word-count")
     elif args.command == "invoice-files":

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import invoices, messages, model, quotes, streams, text, ticks
+from tidemark.plans import invoices, ledger, markets, messages, model, quotes, streams, text, tick_store, ticks
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "price_window_report": ticks.price_window_report,
@@ -72,5 +72,15 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_message_window_counts": streams.stream_message_window_counts,
     "stream_store_sales": streams.stream_store_sales,
     "stream_word_count_by_window": streams.stream_word_count_by_window,
+    "tick_quote_crosscheck": tick_store.tick_quote_crosscheck,
+    "tick_archive": tick_store.tick_archive,
+    "late_quote_corrections": tick_store.late_quote_corrections,
+    "sales_ledger": ledger.sales_ledger,
+    "invoice_change_history": ledger.invoice_change_history,
+    "items_bought_together": ledger.items_bought_together,
+    "store_sales_forecast": ledger.store_sales_forecast,
+    "asset_return_correlation": markets.asset_return_correlation,
+    "market_index": markets.market_index,
+    "stream_tick_folder": streams.stream_tick_folder,
     "next_direction_model": model.next_direction_model,
 }

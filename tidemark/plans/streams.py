@@ -10,18 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.plans.invoices import INVOICE_LATEST_VERSION_SQL
 from tidemark.plans.messages import DECODED_CTE_SQL, INVOICE_MESSAGES_BACKFILL_SQL
 from tidemark.plans.quotes import READINGS_CTE_SQL
 from tidemark.plans.text import WORD_COUNT_SQL
 from tidemark.plans.ticks import PRICE_WINDOW_REPORT_SQL
-from tidemark.schemas import FLAT_INVOICE_SCHEMA
+from tidemark.schemas import FLAT_INVOICE_SCHEMA, STORED_TICK_COLUMNS, TICK_FOLDER_SCHEMA
 from tidemark.sources.streams import read_table_stream
 from tidemark.streaming import jobs
 from tidemark.streaming.epochs import EpochTable
 from tidemark.streaming.runner import run_available
-from tidemark.workspace import new_run_dir
+from tidemark.workspace import HadoopFs, new_run_dir
 
 WORD_COUNT_SCHEMA = "palabra string, count bigint"
 TICK_REPORT_SCHEMA = (
@@ -86,6 +87,28 @@ def stream_quotes_to_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ticks.read_log().select("seq", "asset", "Timestamp", "Behaviour", "Price")
 
 
+def keep_tick_folder(responses: DataFrame, folder: str, state_dir: str) -> DataStreamWriter:
+    """The stream that keeps ``folder`` filled with ticks; all that it must remember lies in ``state_dir``."""
+    spark = responses.sparkSession
+    staged = EpochTable(spark, f"{state_dir}/staged", TICK_FOLDER_SCHEMA, fmt="json", keep_versions=2, partition_by=("asset",))
+    state = EpochTable(spark, f"{state_dir}/label_state", jobs.LABEL_STATE_SCHEMA, keep_versions=2)
+    return jobs.tick_folder(responses, folder, staged, state, f"{state_dir}/checkpoint")
+
+
+def read_tick_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ticks that a plain reader of JSON lines finds in a folder with a subfolder per asset."""
+    return spark.read.schema(TICK_FOLDER_SCHEMA).json(folder).select("asset", *STORED_TICK_COLUMNS)
+
+
+def stream_tick_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quotes labelled as they land, in a tick folder that any reader of JSON lines can use."""
+    run = new_run_dir(spark, "stream_tick_folder")
+    HadoopFs(spark, run).mkdirs(f"{run}/ticks")
+    source = read_table_stream(spark, tables_dir, "quote_responses")
+    run_available(keep_tick_folder(source, f"{run}/ticks", f"{run}/state"), "tick_folder")
+    return read_tick_folder(spark, f"{run}/ticks")
+
+
 def stream_collect_then_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quotes labelled as they land, with the per-asset ten-minute report kept current."""
     run = new_run_dir(spark, "stream_collect_then_report")
@@ -164,6 +187,11 @@ WITH {LANDING_ORDER_TICKS_CTE_SQL}
 SELECT seq, asset, "Timestamp", "Behaviour", whole_price AS "Price" FROM landed_ticks
 """
 
+STREAM_TICK_FOLDER_SQL = f"""
+WITH {LANDING_ORDER_TICKS_CTE_SQL}
+SELECT asset, "Timestamp", "Behaviour", whole_price AS "Price" FROM landed_ticks
+"""
+
 STREAM_COLLECT_THEN_REPORT_SQL = f"""
 WITH {LANDING_ORDER_TICKS_CTE_SQL},
 w AS (SELECT *, to_timestamp(floor(epoch(fetched_at) / 600) * 600) AS ws FROM landed_ticks)

@@ -22,6 +22,19 @@ TICK_SCHEMA_FRACTIONAL = T.StructType(
     ]
 )
 
+# A landed poll: the raw response of one request for one asset's quote.
+QUOTE_RESPONSE_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("collector", T.StringType()),
+        T.StructField("asset", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("elapsed_ms", T.IntegerType()),
+    ]
+)
+
 ADDRESS_SCHEMA = T.StructType(
     [
         T.StructField("AddressLine", T.StringType()),

@@ -59,13 +59,30 @@ class EpochTable:
                 found.append((int(m.group(1)), name))
         return sorted(found)
 
-    def write(self, df: DataFrame, epoch: int) -> None:
-        """Write the version of ``epoch``, then drop this table's own versions no longer needed."""
-        if any(e == epoch for e, _ in self._committed()):
-            return
+    def _attempt(self, epoch: int) -> tuple[str, bool]:
+        """The folder that holds the rows of ``epoch``, or else a free one for them, and which it is.
+
+        Only the folders of this epoch are looked at, so a batch costs the
+        same however many came before.
+        """
         fs, attempt = HadoopFs(self.spark, self.path), 0
         while fs.exists(folder := f"{self.path}/epoch={epoch:012d}-{attempt:x}"):
+            if fs.exists(f"{folder}/_SUCCESS"):
+                return folder, True
             attempt += 1
+        return folder, False
+
+    def folder_of(self, epoch: int) -> str | None:
+        """Where the rows of ``epoch`` are, once they are written."""
+        folder, written = self._attempt(epoch)
+        return folder if written else None
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        """Write the version of ``epoch``, then drop this table's own versions no longer needed."""
+        fs = HadoopFs(self.spark, self.path)
+        folder, written = self._attempt(epoch)
+        if written:
+            return
         writer = df.write.format(self.fmt)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -86,11 +103,13 @@ class EpochTable:
 
     def read_before(self, epoch: int) -> DataFrame:
         """The newest committed version older than ``epoch``; an empty table if none."""
-        older = [name for e, name in self._committed() if e < epoch]
-        if not older:
-            return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read.format(self.fmt).schema(self.schema)
-        return reader.load(f"{self.path}/{older[-1]}").select(*self.schema.fieldNames())
+        folder = self.folder_of(epoch - 1) if epoch else None
+        if folder is None:  # the first epoch, or one that follows a gap
+            older = [name for e, name in self._committed() if e < epoch] if epoch else []
+            if not older:
+                return self.spark.createDataFrame([], self.schema)
+            folder = f"{self.path}/{older[-1]}"
+        return self.spark.read.format(self.fmt).schema(self.schema).load(folder).select(*self.schema.fieldNames())
 
     def read_latest(self) -> DataFrame:
         """The newest committed version; an empty table if none."""

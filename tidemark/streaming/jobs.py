@@ -37,9 +37,11 @@ from tidemark.operators.quotes import extract_quotes, quote_price, to_ticks
 from tidemark.operators.text import tokens
 from tidemark.operators.ticks import parse_tick_lines, window_report, with_event_time
 from tidemark.plans.messages import flatten_messages
+from tidemark.schemas import STORED_TICK_COLUMNS
 from tidemark.sinks.files import check_output_for_checkpoint, json_stream_writer
 from tidemark.streaming.epochs import EpochTable
 from tidemark.streaming.labels import LABEL_STATE_SCHEMA, label_batch, next_state
+from tidemark.streaming.publish import publish_epoch
 
 INVOICE_VERSION_SCHEMA = T.StructType(
     [
@@ -182,6 +184,32 @@ def quotes_to_ticks(
     return responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
 
 
+def tick_folder(
+    responses: DataFrame, folder: str, staged: EpochTable, state: EpochTable, checkpoint: str
+) -> DataStreamWriter:
+    """Label quotes as they land and add them to a folder of tick files that any reader can use.
+
+    ``folder`` has a subfolder per asset with one JSON line per tick, holding
+    the stored tick fields only.  ``staged`` takes each batch's files until
+    they are moved there; with two versions kept, it drops those of earlier
+    batches.
+    """
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        if staged.folder_of(epoch) is None or state.folder_of(epoch) is None:
+            previous = state.read_before(epoch)
+            labelled = label_batch(extract_quotes(batch, distinct=False), previous).persist()
+            try:
+                ticks = to_ticks(labelled).select(*STORED_TICK_COLUMNS, "asset")
+                staged.write(ticks.hint("rebalance", "asset"), epoch)
+                state.write(next_state(previous, labelled), epoch)
+            finally:
+                labelled.unpersist()
+        publish_epoch(staged, epoch, folder)
+
+    return responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+
+
 def _report_partials(ticks: DataFrame, width_seconds: int) -> DataFrame:
     return ticks.groupBy("asset", floor_to(F.col("event_time"), width_seconds).alias("window_start")).agg(
         F.sum("Price").cast("long").alias("price_sum"),

@@ -88,6 +88,22 @@ class HadoopFs:
     def delete_tree(self, path: str) -> None:
         self.fs.delete(self._path_cls(path), True)
 
+    def list_files(self, path: str) -> list[str]:
+        """Paths of all files under a folder, relative to it, in order."""
+        root, found = self._path_cls(path), []
+        base = self.fs.getFileStatus(root).getPath().toUri().getPath().rstrip("/") + "/"
+        files = self.fs.listFiles(root, True)
+        while files.hasNext():
+            found.append(files.next().getPath().toUri().getPath().removeprefix(base))
+        return sorted(found)
+
+    def move(self, source: str, target: str) -> None:
+        """Move a file to a new place whose folder may not exist yet."""
+        to = self._path_cls(target)
+        self.fs.mkdirs(to.getParent())
+        if not self.fs.rename(self._path_cls(source), to):
+            raise OSError(f"{source} could not be moved to {target}")
+
     def set_times(self, path: str, mtime_ms: int) -> None:
         self.fs.setTimes(self._path_cls(path), int(mtime_ms), -1)
 
