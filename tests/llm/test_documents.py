@@ -156,7 +156,7 @@ def test_benchmark_passages_with_edits(spark):
     item = "The quick brown fox jumps over the lazy dog while seven wizards watch from the hill."
     edited = item.replace("quick", "quikc").replace("wizards", "wizard")
     texts = [None, "", f"before it {item.upper()} after", f"one two {edited} three", item[:40], "nothing here"]
-    bench = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id long, text string")
+    bench = spark.createDataFrame([(7, item), (8, None), (9, "shorter")], "item_id long, text string")
     got = {r.doc_id: r for r in decontaminate.find_benchmark(documents(spark, texts), bench).collect()}
     assert set(got) == {2, 3} and got[2].edits == 0 and 0 < got[3].edits <= 8
     assert (got[2].start, got[2].end, got[2].item_id) == (2, 18, 7)
@@ -170,6 +170,34 @@ def test_long_benchmark_passages_may_have_a_tenth_edited(spark):
     assert [(r.doc_id, r.item_id, r.start, r.end, r.edits) for r in got] == [(1, 7, 1, 2, edited.count("z"))]
 
 
+def test_short_benchmark_items(spark):
+    items = [(1, "Ten  bytes"), (2, "abcdefghij klmnopqrs"), (3, "x"), (4, " "), (5, "ten"), (6, "ten"), (7, "thirty bytes of text to look at")]
+    texts = ["only ten\nBYTES here", "ten bytess", "abcXefghij klmXopqrs", "abcXefghij kXmXopqrs", "x x", "xx", "thirtX bytes of tXxt to Xook at", None, ""]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.start, r.end, r.edits) for r in decontaminate.find_benchmark(documents(spark, texts), bench).collect())
+    assert got == [
+        (0, 1, 1, 3, 0), (0, 5, 1, 2, 0), (0, 6, 1, 2, 0), (1, 5, 0, 1, 0), (1, 6, 0, 1, 0), (2, 2, 0, 2, 2), (4, 3, 0, 1, 0), (4, 3, 1, 2, 0), (6, 7, 0, 7, 3),
+    ]
+
+
+def test_mix_is_the_same_however_documents_are_split(spark):
+    docs = documents(spark, ["a b c " * (i % 40) for i in range(300)], [("x", "y", None)[i % 3] for i in range(300)])
+    one, seven = (sorted(map(tuple, mixing.mix_sources(docs.repartition(n)).select("doc_id", "taken").collect())) for n in (1, 7))
+    assert one == seven
+
+
+def test_two_hundred_languages():
+    scores = np.full((200, 200), -5, np.float32) + 9 * np.eye(200, dtype=np.float32)
+    assert language_id.best_path(scores, np.ones(200, int), 1.0).tolist() == list(range(200))
+
+
+def test_archives_are_read_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc_zip, "RANGE_BYTES", 300)
+    pages = spark.createDataFrame([(i, "u", f"{i} page " * 50) for i in range(400)], "page_id long, url string, html string")
+    read = warc_zip.read_archives(warc_zip.write_archives(pages, Scratch(spark, "test")))
+    assert read.count() == 400 and read.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_nearest_equals_brute_force(spark):
     data = np.random.default_rng(1).normal(size=(300, 12)).astype(np.float32).astype(float)
     data[5] = data[6]

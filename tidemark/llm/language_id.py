@@ -159,11 +159,11 @@ def best_path(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarr
     """
     starts = (np.cumsum(sizes) - sizes)[order := np.argsort(-sizes, kind="stable")]
     sizes = sizes[order]
-    came_from = np.zeros(scores.shape, np.int8)
-    labels = np.zeros(len(scores), np.int8)
+    came_from = np.zeros(scores.shape, np.int16)
+    labels = np.zeros(len(scores), np.int16)
     total = np.zeros((len(sizes), scores.shape[1]), np.float32)
     running = np.searchsorted(-sizes, -np.arange(1, (sizes[0] if len(sizes) else 0) + 1), "right")
-    stay = np.arange(scores.shape[1], dtype=np.int8)
+    stay = np.arange(scores.shape[1], dtype=np.int16)
     for step, n in enumerate(running):
         at, now = starts[:n] + step, total[:n]
         if step:

@@ -24,6 +24,8 @@ from tidemark.llm.scratch import Scratch, with_small_side
 DATA, INDEX = "archive/data.warc.gz", "indexes/data.idx"
 #: An archive is closed beyond this size, and records are read in ranges of about this size.
 ARCHIVE_BYTES, RANGE_BYTES = 1 << 30, 4 << 20
+#: Ranges that one task reads, once there are enough for every core.
+TASK_RANGES = 16
 _IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -209,9 +211,12 @@ def read_archives(archives: DataFrame) -> DataFrame:
     Returns record_id, record_type, url, payload_digest (base 32),
     refers_to, payload_bytes (of the full payload, also for revisits) and
     payload (null for revisits).  Each archive's directories and index give
-    ranges of whole records, which are spread over the cluster and read.
+    ranges of whole records, which are spread over all cores and read.
     """
-    ranges = archives.mapInArrow(_ranges, "path string, start long, length long")
-    return ranges.repartition("path", "start").mapInArrow(
+    spark = archives.sparkSession
+    ranges = Scratch(spark, "ranges").keep(archives.mapInArrow(_ranges, "path string, start long, length long"))
+    n = ranges.count()
+    tasks = max(1, min(n, spark.sparkContext.defaultParallelism), n // TASK_RANGES)
+    return ranges.repartition(tasks).mapInArrow(
         _read, "record_id string, record_type string, url string, payload_digest string, refers_to string, payload_bytes long, payload binary"
     )
