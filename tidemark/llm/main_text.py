@@ -145,12 +145,12 @@ class Tree(NamedTuple):
         return self.keep[node]
 
 
-def train(spark: SparkSession, examples: list[tuple[str, list[str]]], depth: int = 10) -> Tree:
+def train(spark: SparkSession, examples: list[tuple[str, list[str]]], depth: int = 12) -> Tree:
     """Learn from a small table of pages (html, texts of the blocks to keep)."""
     pages = [blocks_of(html) for html, _ in examples]
     labels = [float(b.text in kept) for page, kept in zip(pages, (set(k) for _, k in examples), strict=True) for b in page]
     table = spark.createDataFrame(list(zip(features_of(pages).tolist(), labels, strict=True)), "row array<double>, label double")
-    learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=5, maxBins=128, seed=1)
+    learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=2, maxBins=128, seed=1)
     model = learner.fit(table.select(array_to_vector("row").alias("features"), "label"))
     nodes: list[list[float]] = []
 

@@ -24,7 +24,7 @@ _MARKUP = {
 }
 
 
-def example_pages(n: int = 600, seed: int = 7) -> list[tuple[str, list[str]]]:
+def example_pages(n: int = 1200, seed: int = 7) -> list[tuple[str, list[str]]]:
     """``n`` pages as (html, texts of the blocks that are its article)."""
     rng = random.Random(seed)
     word = lambda: "".join(rng.choices(_SYLLABLES, k=rng.randint(1, 3)))
@@ -67,8 +67,9 @@ def example_pages(n: int = 600, seed: int = 7) -> list[tuple[str, list[str]]]:
             part("advert", sentence(3, 20)), part("form", f"<label>{words(1, 3)}</label>"),
         ]
         after = [part("sidebar", f"<h3>{words(1, 3)}</h3>{links(3, 8)}"), part("form", f"<p>{words(3, 9)}</p>"), part("advert", sentence(3, 20))]
-        some = lambda parts: "".join(p for p in parts if rng.random() < 0.6)
+        share = rng.choice([0, 0.3, 0.6, 0.9])  # some pages are hardly more than their article
+        some = lambda parts: "".join(p for p in parts if rng.random() < share)
         footer = part("footer", f"<p>&copy; {words(1, 4)} {link(words(1, 3))} {link(words(1, 3))}</p>")
-        html = f"<html><body>{some(before)}{article}{'' if inside or rng.random() < 0.5 else comments}{some(after)}{footer}</body></html>"
+        html = f"<html><body>{some(before)}{article}{'' if inside or rng.random() < 0.5 else comments}{some(after)}{some([footer])}</body></html>"
         pages.append((html, main))
     return pages
