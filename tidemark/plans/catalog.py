@@ -41,6 +41,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "word_count_by_channel": text.word_count_by_channel,
     "top_words": text.top_words,
     "word_count_hourly": text.word_count_hourly,
+    "trending_words": text.trending_words,
     "distinct_token_count": text.distinct_token_count,
     "approx_distinct_tokens": text.approx_distinct_tokens,
     "approx_top_words": text.approx_top_words,
