@@ -14,6 +14,7 @@ from tidemark.plans import markets
 
 CASES = [
     ("asset_return_correlation", markets.asset_return_correlation, markets.ASSET_RETURN_CORRELATION_SQL),
+    ("asset_drawdowns", markets.asset_drawdowns, markets.ASSET_DRAWDOWNS_SQL),
     ("market_index", markets.market_index, markets.MARKET_INDEX_SQL),
 ]
 DAY = dt.datetime(2026, 3, 1)
@@ -47,3 +48,10 @@ def test_index_moves_with_the_mean_change(spark, scratch):
     got = markets.market_index(spark, scratch).select(F.minute("window_start"), "assets", "updated", F.round("index_value", 6)).collect()
     root = round(100 * math.sqrt(2), 6)
     assert [tuple(r) for r in got] == [(0, 1, 1, 100.0), (10, 2, 1, 100.0), (20, 2, 2, root), (30, 3, 1, root), (40, 3, 0, root), (50, 3, 0, root), (0, 3, 1, root)]
+
+
+def test_deepest_fall(spark, scratch):
+    _quotes(spark, scratch, {"a": {0: 10, 70: 10, 80: 8, 90: 5, 100: 5, 200: 9, 300: 10, 310: 12, 320: 7}, "b": {0: 1, 9: 1, 99: 2}, "c": {1: 4, 2: 0, 3: 1}})
+    minutes = lambda c: ((F.unix_seconds(c) - int(DAY.replace(tzinfo=dt.timezone.utc).timestamp())) / 60).cast("int")
+    got = markets.asset_drawdowns(spark, scratch).select("asset", "drawdown", minutes("peak_at"), "peak_price", minutes("trough_at"), "trough_price", minutes("recovered_at"))
+    assert sorted(map(tuple, got.collect())) == [("a", 0.5, 70, 10.0, 90, 5.0, 300), ("b", 0.0, None, None, None, None, None), ("c", 0.75, 1, 4.0, 3, 1.0, None)]

@@ -82,6 +82,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "store_sales_forecast": ledger.store_sales_forecast,
     "asset_return_correlation": markets.asset_return_correlation,
     "market_index": markets.market_index,
+    "asset_drawdowns": markets.asset_drawdowns,
     "stream_tick_folder": streams.stream_tick_folder,
     "next_direction_model": model.next_direction_model,
 }

@@ -85,7 +85,60 @@ def market_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_index(_priced(spark, tables_dir))
 
 
+def deepest_falls(readings: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Each asset's deepest fall from a high so far: how deep, from when to when, and when made good.
+
+    The highest price so far comes from a reading's own time bucket and, for
+    all earlier ones, from a table with a row per asset and bucket, so a long
+    series is shared by many tasks.  ``readings`` are read three times.
+    """
+    order = ["fetched_at", "seq"]
+    cut = readings.withColumn("_bucket", floor_to("fetched_at", bucket_seconds))
+    earlier = Window.partitionBy("asset").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    highs = cut.groupBy("asset", "_bucket").agg(F.max("price").alias("_high")).withColumn("_before", F.max("_high").over(earlier)).drop("_high")
+    inside = Window.partitionBy("asset", "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = cut.withColumn("_here", F.max("price").over(inside)).join(highs, ["asset", "_bucket"])
+    high = F.greatest("_here", "_before")
+    fall = 1 - F.col("price") / high
+    first_deepest = F.min(F.struct((-fall).alias("rise"), *order, "price", high.alias("high")))
+    troughs = placed.groupBy("asset").agg(first_deepest.alias("trough")).withColumn("fell", F.col("trough.rise") < 0)
+
+    here, trough = F.struct(*order), F.struct("trough.fetched_at", "trough.seq")
+    around = readings.join(troughs, "asset")
+    is_peak = (here < trough) & (F.col("price") == F.col("trough.high"))
+    made_good = (here > trough) & (F.col("price") >= F.col("trough.high"))
+    found = around.groupBy("asset", "trough", "fell").agg(
+        F.max(F.when(is_peak, F.col("fetched_at"))).alias("peak_at"), F.min(F.when(made_good, F.col("fetched_at"))).alias("recovered_at")
+    )
+    told = lambda name, value: F.when(F.col("fell"), F.col(value)).alias(name)
+    return found.select(
+        "asset",
+        F.when(F.col("fell"), -F.col("trough.rise")).otherwise(0.0).alias("drawdown"),
+        told("peak_at", "peak_at"),
+        told("peak_price", "trough.high"),
+        told("trough_at", "trough.fetched_at"),
+        told("trough_price", "trough.price"),
+        told("recovered_at", "recovered_at"),
+    )
+
+
+def asset_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What holding each asset could have cost: its deepest fall, and when the price recovered."""
+    return deepest_falls(materialize(_priced(spark, tables_dir), "priced_readings"))
+
+
 # DuckDB: the same results from the raw tables.
+ASSET_DRAWDOWNS_SQL = f"""
+WITH {READINGS_CTE_SQL},
+h AS (SELECT *, max(price) OVER (PARTITION BY asset ORDER BY fetched_at, seq ROWS UNBOUNDED PRECEDING) AS high FROM readings WHERE price > 0),
+t AS (SELECT *, 1 - price / high AS fall FROM h
+      QUALIFY row_number() OVER (PARTITION BY asset ORDER BY 1 - price / high DESC, fetched_at, seq) = 1)
+SELECT t.asset, t.fall AS drawdown, CASE WHEN fall > 0 THEN max(h.fetched_at) FILTER (WHERE (h.fetched_at, h.seq) < (t.fetched_at, t.seq) AND h.price = t.high) END AS peak_at,
+       CASE WHEN fall > 0 THEN t.high END AS peak_price, CASE WHEN fall > 0 THEN t.fetched_at END AS trough_at, CASE WHEN fall > 0 THEN t.price END AS trough_price,
+       CASE WHEN fall > 0 THEN min(h.fetched_at) FILTER (WHERE (h.fetched_at, h.seq) > (t.fetched_at, t.seq) AND h.price >= t.high) END AS recovered_at
+FROM t JOIN h ON t.asset = h.asset GROUP BY t.asset, t.fall, t.high, t.fetched_at, t.seq, t.price
+"""
+
 ASSET_RETURN_CORRELATION_SQL = f"""
 WITH c AS ({ASSET_HOURLY_OHLC_SQL}),
 r AS (SELECT c.asset, c.hour_start, c.close / p.close - 1 AS change
