@@ -128,7 +128,7 @@ def features_of(pages: list[list[Block]]) -> np.ndarray:
 
 
 class Tree(NamedTuple):
-    """A decision tree as arrays: the feature and limit of each node, its two children, and a leaf's verdict."""
+    """A decision tree as arrays: the feature and limit of each node, its two children, and what a leaf decides."""
 
     feature: np.ndarray
     limit: np.ndarray
