@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm import decontaminate, language_id, license_scan, mixing, nearest, ngram_join, sharding, toxicity, warc_zip
@@ -152,6 +153,24 @@ def test_toxicity_separates_held_out_texts(spark):
     assert got[0] >= 0.5 > max(got[1], got[2], got[3])
 
 
+def test_words_that_are_toxic_only_together(spark):
+    rng = random.Random(5)
+    text = lambda *words: " ".join(rng.sample([*rng.choices(["lamp", "river", "stone", "cloud", "paper"], k=8), *words], 8 + len(words)))
+    kinds = [((), 0), (("dumb",), 0), (("tribe",), 0), (("dumb", "tribe"), 1)]
+    model = toxicity.train(spark.createDataFrame([(text(*words), toxic) for words, toxic in kinds * 150], "text string, toxic int"))
+    got = {r.doc_id: r.score for r in toxicity.score(documents(spark, [text(*words) for words, _ in kinds]), model).collect()}
+    assert got[3] >= 0.5 > max(got[0], got[1], got[2])
+
+
+def test_every_toxic_word_counts(spark):
+    words = [hashlib.md5(str(i).encode()).hexdigest().translate(str.maketrans("0123456789", "ghijklmnop")) for i in range(6000)]  # made-up words
+    rows = [(" ".join(words[i : i + 4]), int(i < 3000)) for i in range(0, 6000, 2)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    again = toxicity.score(documents(spark, [f"{words[i]} {words[i + 1500]}" for i in (*range(1500), *range(3000, 4500))]), model)
+    right = again.where((F.col("score") >= 0.5) == (F.col("doc_id") < 1500)).count()
+    assert right > 2700
+
+
 def test_benchmark_passages_with_edits(spark):
     item = "The quick brown fox jumps over the lazy dog while seven wizards watch from the hill."
     edited = item.replace("quick", "quikc").replace("wizards", "wizard")

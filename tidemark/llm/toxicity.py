@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,119 +17,154 @@ from tidemark.llm.words import slices, texts_of
 
 #: Lengths, in bytes, of the beginnings of words that are terms beside the words themselves.
 STEMS = range(4, 9)
-#: Words whose terms a task remembers.
+#: Terms are hashed into so many buckets; every bucket is a feature.
+BUCKETS = 1 << 18
+#: Words whose buckets a task remembers.
 REMEMBERED = 200_000
+#: Rows of one step of the fit.
+BATCH = 64
 _LETTERS = bytes(b if b > 0x7F or chr(b).isalpha() else 0x20 for b in range(256))
 
 
 class Model(NamedTuple):
-    terms: dict[int, int]  # hashed term: its row below
     intercept: float
-    linear: np.ndarray
-    factors: np.ndarray
+    weights: np.ndarray | None  # per bucket its linear weight and its factors; None: the intercept is all
 
 
 class _Terms:
-    """Distinct hashed terms of texts; with ``known``, the numbers of these terms only."""
+    """The distinct buckets that the words of a text and their beginnings fall into."""
 
-    def __init__(self, known: dict[int, int] | None = None):
-        self.known, self.of_word = known, {}
+    def __init__(self):
+        self.of_word: dict[bytes, tuple[int, ...]] = {}
 
-    def _hash(self, word: bytes) -> tuple[int, ...]:
-        terms = [xxhash.xxh3_64_intdigest(word + b" ") >> 1]
-        terms += [xxhash.xxh3_64_intdigest(word[:n]) >> 1 for n in STEMS if n <= len(word)]
-        return tuple(terms) if self.known is None else tuple(self.known[t] for t in terms if t in self.known)
-
-    def __call__(self, text: bytes | None) -> set[int]:
+    def __call__(self, text: bytes | None) -> np.ndarray:
         words = set(text.decode("utf-8", "replace").lower().encode().translate(_LETTERS).split()) if text else set()
         if len(self.of_word) > REMEMBERED:
             self.of_word.clear()
         for word in words.difference(self.of_word):
-            self.of_word[word] = self._hash(word)
-        return set().union(*map(self.of_word.__getitem__, words))
-
-
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents that hold each term, by label: (term, toxic, clean)."""
-    terms, seen = _Terms(), (Counter(), Counter())
+            terms = [word + b" ", *(word[:n] for n in STEMS if n <= len(word))]
+            self.of_word[word] = tuple(xxhash.xxh3_64_intdigest(t) % BUCKETS for t in terms)
+        buckets = set().union(*map(self.of_word.__getitem__, words))
+        return np.sort(np.fromiter(buckets, np.int32, len(buckets)))
 
-    def flush() -> pa.RecordBatch:
-        toxic, clean = seen
-        every = list(toxic.keys() | clean.keys())
-        out = pa.record_batch([pa.array(every, pa.int64()), pa.array([toxic[t] for t in every], pa.int64()), pa.array([clean[t] for t in every], pa.int64())], ["term", "toxic", "clean"])
-        toxic.clear(), clean.clear()
-        return out
 
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    terms = _Terms()
     for batch in batches:
         for piece in slices(batch):
-            for text, label in zip(texts_of(piece.column(0)), piece.column(1).to_pylist(), strict=True):
-                seen[not label].update(terms(text))
-            if len(seen[0]) + len(seen[1]) > 4 * REMEMBERED:
-                yield flush()
-    yield flush()
-
-
-def _select(labelled: DataFrame, most: int) -> list[int]:
-    """The terms whose share of documents differs most surely between the labels."""
-    n = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    toxic, clean = n.get(1, 0), n.get(0, 0)
-    if not toxic or not clean:
-        return []
-    counts = labelled.mapInArrow(_counts, "term long, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    share = (F.col("toxic") + F.col("clean") + 1) / (toxic + clean + 2)
-    sure = F.abs(F.col("toxic") / toxic - F.col("clean") / clean) / F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
-    return [r["term"] for r in counts.where("toxic + clean > 2").orderBy(F.desc(sure), "term").limit(most).collect()]
-
-
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", most_terms: int = 2_000, factors: int = 4, steps: int = 60) -> Model:
-    """Learn from all rows with a label of 0 or 1.
-
-    The ``most_terms`` terms that tell the labels apart best, counted over
-    all these rows, are the features.  A model without both labels scores
-    every text by the share of toxic rows.
-    """
-    scratch = Scratch(labelled.sparkSession, "toxicity")
-    rows = labelled.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    chosen = _select(rows, most_terms)
-    known = {t: i for i, t in enumerate(chosen)}
+            yield pa.record_batch([pa.array(list(map(terms, texts_of(piece.column(0)))), pa.list_(pa.int32())), piece.column(1)], ["terms", "label"])
 
-    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = _Terms(known)
-        for batch in batches:
-            for piece in slices(batch):
-                found = [[str(t) for t in sorted(terms(text))] for text in texts_of(piece.column(0))]
-                yield pa.record_batch([pa.array(found, pa.list_(pa.string())), piece.column(1)], ["terms", "label"])
 
-    if not chosen:
-        toxic = rows.agg(F.avg("label")).first()[0] or 0.0
-        return Model({}, float(np.log((toxic + 1e-6) / (1 - toxic + 1e-6))), np.zeros(0), np.zeros((0, factors)))
-    sets = scratch.keep(rows.mapInArrow(held, "terms array<string>, label int"))
-    vectors = CountVectorizerModel.from_vocabulary(list(map(str, range(len(chosen)))), "terms", "features", binary=True).transform(sets)
-    machine = FMClassifier(featuresCol="features", labelCol="label", factorSize=factors, maxIter=steps, stepSize=0.1, regParam=1e-4, initStd=0.01, seed=1)
-    fitted = machine.fit(vectors.select("features", F.col("label").cast("double").alias("label")))
-    return Model(known, fitted.intercept, fitted.linear.toArray(), fitted.factors.toArray())
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that hold each bucket, by label."""
+    counts = np.zeros((2, BUCKETS), np.int64)
+    for batch in batches:
+        ends, buckets = batch.column(0).offsets.to_numpy(), batch.column(0).values.to_numpy()[: batch.column(0).offsets[-1].as_py()]
+        labels = np.repeat(batch.column(1).to_numpy(), np.diff(ends))
+        for label in (0, 1):
+            counts[label] += np.bincount(buckets[ends[0] :][labels == label], minlength=BUCKETS)
+    held = np.flatnonzero(counts.sum(0))
+    yield pa.record_batch([pa.array(held), pa.array(counts[0, held]), pa.array(counts[1, held])], ["bucket", "clean", "toxic"])
 
 
-def _value(model: Model, terms: Iterable[int]) -> float:
-    """Sum of the terms' weights and of the products of their factors, pair by pair."""
-    rows = list(terms)
-    factors = model.factors[rows]
-    return model.intercept + model.linear[rows].sum() + ((factors.sum(0) ** 2).sum() - (factors**2).sum()) / 2
+def _evidence(counts: pa.Table, clean: int, toxic: int) -> np.ndarray:
+    """The value that each bucket has as a feature where a text holds it.
+
+    It grows with the squared correlation of bucket and label over all
+    labelled rows.  No bucket has none, so a term that says little by itself
+    can still count beside another.
+    """
+    held = counts["bucket"].to_numpy()
+    in_clean, in_toxic = (counts[c].to_numpy() for c in ("clean", "toxic"))
+    share = (in_clean + in_toxic + 1) / (clean + toxic + 2)
+    spread = share * (1 - share) * (1 / clean + 1 / toxic) * (clean + toxic)
+    values = np.full(BUCKETS, 0.02)
+    values[held] += 32 * (in_toxic / toxic - in_clean / clean) ** 2 / spread
+    return np.minimum(values, 1.0)
+
+
+def fit(terms: list[np.ndarray], labels: np.ndarray, values: np.ndarray, factors: int, steps: int, rate: float = 0.1, shrink: float = 1e-4) -> Model:
+    """Fit the machine to rows of buckets in ``steps`` small batches, with a step size of its own for each weight."""
+    random = np.random.default_rng(1)
+    weights = np.zeros((len(values), factors + 1))
+    weights[:, 1:] = random.normal(0, 0.05, (len(values), factors))
+    slopes, slope = np.full(weights.shape, 1e-6), 1e-6
+    intercept = math.log(labels.mean() / (1 - labels.mean()))
+    rows = np.concatenate([random.permutation(len(terms)) for _ in range(-(-steps * BATCH // len(terms)))])
+    for start in range(0, steps * BATCH, BATCH):
+        chosen = rows[start : start + BATCH]
+        sizes = np.array([len(terms[i]) for i in chosen])
+        row, buckets = np.repeat(np.arange(len(chosen)), sizes), np.concatenate([terms[i] for i in chosen])
+        value = values[buckets][:, None]
+        parts = weights[buckets] * value
+        sums = np.zeros((len(chosen), factors + 1))
+        sums[sizes > 0] = np.add.reduceat(parts, (np.cumsum(sizes) - sizes)[sizes > 0], 0) if len(parts) else 0
+        pairs = (sums[:, 1:] ** 2).sum(1) - np.bincount(row, (parts[:, 1:] ** 2).sum(1), len(chosen))
+        off = 1 / (1 + np.exp(-np.clip(intercept + sums[:, 0] + pairs / 2, -30, 30))) - labels[chosen]
+        change = np.concatenate([np.ones_like(value), sums[row, 1:] - parts[:, 1:]], 1) * value * off[row][:, None]
+        touched, at = np.unique(buckets, return_inverse=True)
+        change = np.stack([np.bincount(at, c, len(touched)) for c in change.T], 1) + shrink * weights[touched]
+        slopes[touched] += change**2
+        weights[touched] -= rate * change / np.sqrt(slopes[touched])
+        slope += off.sum() ** 2
+        intercept -= rate * off.sum() / math.sqrt(slope)
+    return Model(float(intercept), (weights * values[:, None]).astype(np.float32))
+
+
+def train(labelled: DataFrame, text: str = "text", label: str = "toxic", factors: int = 4, steps: int = 400, most_rows: int = 25_600) -> Model:
+    """Learn from the rows with a label of 0 or 1.
+
+    All terms of all these rows are hashed and counted by label.  The machine
+    itself is fitted, in one task, to about ``most_rows`` of them, drawn at
+    random if there are more.  A model without both labels scores every text
+    by the share of toxic rows.
+    """
+    scratch = Scratch(labelled.sparkSession, "toxicity")
+    rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    hashed = scratch.keep(rows.mapInArrow(_hashed, "terms array<int>, label int"))
+    toxic, n = hashed.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
+    if toxic in (0, n):
+        share = toxic / n if n else 0.0
+        return Model(math.log((share + 1e-6) / (1 - share + 1e-6)), None)
+    counts = hashed.mapInArrow(_counts, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    values = _evidence(counts.toArrow(), n - toxic, toxic)  # a row per bucket at most
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn = [(label, terms.astype(np.int32)) for b in batches for label, terms in zip(b.column(1).to_pylist(), b.column(0).to_numpy(zero_copy_only=False), strict=True)]
+        drawn.sort(key=lambda row: (row[0], row[1].tobytes()))  # so that the order of arrival doesn't matter
+        labels = np.array([label for label, _ in drawn], float)
+        if 0 < labels.sum() < len(labels):
+            model = fit([terms for _, terms in drawn], labels, values, factors, steps)
+            yield pa.record_batch([pa.array([model.intercept]), pa.array([model.weights.tobytes()])], ["intercept", "weights"])
+
+    drawn = hashed if n <= most_rows else hashed.sample(most_rows / n, seed=1)
+    model = drawn.repartition(1).mapInArrow(fitted, "intercept double, weights binary").first()
+    if model is None:
+        return Model(math.log(toxic / (n - toxic)), None)
+    return Model(model.intercept, np.frombuffer(model.weights, np.float32).reshape(BUCKETS, factors + 1))
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text from 0 to 1; higher means that a toxic label is likelier.
 
-    Returns ``key`` and ``score``, one row per input row.  Null and empty
-    texts have no terms and get the score that the model gives to none.
-    Other columns are ignored.
+    Returns ``key`` and ``score``, one row per input row.  A text's score adds
+    the weights of all its terms and the products of their factors, pair by
+    pair.  Null and empty texts have no terms and get the score that the model
+    gives to none.  Other columns are ignored.
     """
 
+    def value(terms: np.ndarray) -> float:
+        if model.weights is None:
+            return model.intercept
+        parts = model.weights[terms].astype(float)
+        sums = parts.sum(0)
+        return model.intercept + sums[0] + ((sums[1:] ** 2).sum() - (parts[:, 1:] ** 2).sum()) / 2
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = _Terms(model.terms)
+        terms = _Terms()
         for batch in batches:
             for piece in slices(batch):
-                values = np.array([_value(model, terms(t)) for t in texts_of(piece.column(1))], float)
+                values = np.array([value(terms(t)) for t in texts_of(piece.column(1))], float)
                 yield pa.record_batch([piece.column(0), pa.array(1 / (1 + np.exp(-np.clip(values, -500, 500))))], ["key", "score"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
