@@ -120,6 +120,28 @@ def test_a_notice_without_its_rarest_words(spark):
     assert [p.label for p in license_scan.scan_licenses(documents(spark, [text])).first().places] == ["mit"]
 
 
+def test_reworded_licence_headers(spark):
+    mit = """Permission is granted, at no cost, to anyone who obtains a copy of this software and its associated documentation files
+        (the "Software"), to deal in the Software without restriction, including without any limitation the right to use, copy, modify,
+        merge, publish, distribute, sublicense, and/or sell copies of the Software."""
+    apache = """You may not use these files except in compliance with the License. You can obtain a copy of it at
+        http://www.apache.org/licenses/LICENSE-2.0. Unless required by applicable law or agreed to in writing, all software distributed
+        under this License is distributed on an "AS IS" basis, without warranties of any kind."""
+    neither = "Unless required by applicable law or agreed to in writing, the tenant keeps a copy of the keys without restriction."
+    rows = license_scan.scan_licenses(documents(spark, [mit, apache, neither])).orderBy("doc_id").collect()
+    assert [{p.label for p in r.places} for r in rows] == [{"mit"}, {"apache-2.0"}, set()]
+
+
+def test_licence_phrases_equal_brute_force(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["cc", "by", "general", "public", "license", "all", "rights", "reserved", "x"], k=rng.randrange(60))) for _ in range(80)]
+    found = license_scan.scan_licenses(documents(spark, texts), notices=license_scan.PHRASES).collect()
+    for row in found:
+        words = texts[row.doc_id].split()
+        places = {(n.label, i) for n in license_scan.PHRASES for i in range(len(words)) if words[i : i + len(n.must.split())] == n.must.split()}
+        assert sorted((p.label, p.start) for p in row.places) == sorted(places)
+
+
 def test_languages_and_spans(spark):
     words = {"en": "the house with green windows and old doors", "de": "das haus mit grünen fenstern und alten türen", "ru": "дом с зелёными окнами и старыми дверями"}
     texts = [w for w in words.values() for _ in range(5)]

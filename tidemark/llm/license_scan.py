@@ -1,8 +1,9 @@
-"""Find licence statements in documents with a positional index of their key phrases."""
+"""Find licence statements in documents with a positional index of their rare words."""
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -44,8 +45,43 @@ NOTICES = [
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
     Notice("mpl-2.0", "subject to the terms of the mozilla public license version 2 0", "mozilla public license"),
     Notice("public-domain", "this work is in the public domain", "in the public domain"),
+    Notice(
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
+        "the software to deal in the software without restriction including without limitation the rights to use copy modify merge "
+        "publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so",
+        "deal in the software without restriction",
+    ),
+    Notice(
+        "apache-2.0",
+        "you may not use this file except in compliance with the license you may obtain a copy of the license at "
+        "http www apache org licenses license 2 0 unless required by applicable law or agreed to in writing software distributed "
+        "under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
+        "unless required by applicable law or agreed to in writing",
+    ),
+    Notice(
+        "gpl",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
+        "as published by the free software foundation either version 3 of the license or at your option any later version",
+        "gnu general public license as published by the free software foundation",
+    ),
+    Notice(
+        "bsd",
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer "
+        "in the documentation and or other materials provided with the distribution",
+        "must reproduce the above copyright notice",
+    ),
+    Notice(
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies",
+        "for any purpose with or without fee is hereby granted",
+    ),
 ]
 
+#: A word may stand off its place by one word for every so many between it and the key phrase.
+STRETCH = 5
+
 _WORD_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256))
 
 
@@ -68,30 +104,65 @@ def _document_counts(vocabulary: frozenset[bytes]):
     return run
 
 
+class _Template(NamedTuple):
+    words: list[bytes]
+    weights: list[float]
+    must: list[bytes]
+    at: int  # place of the key phrase
+    anchor: int  # place of its rarest word
+    rare: list[int]  # places of the other indexed words
+    slack: list[int]  # how far each word may stand off its place
+
+
 class _Index:
-    """Postings (notice, position) of the rarest word of each notice's key phrase."""
+    """Positions of the rarest words of each notice.
+
+    Of each notice the rarest word of its key phrase is indexed, and as many
+    of its other words, the rarest first, as hold more than ``1 - least`` of
+    its weight.  A statement with ``least`` of the weight therefore always has
+    a second indexed word in place.
+    """
 
     def __init__(self, notices: list[Notice], weights: dict[bytes, float], least: float):
-        self.least, self.notices, self.postings = least, [], {}
+        self.least, self.templates, self.anchors, self.indexed = least, [], {}, set()
         for k, notice in enumerate(notices):
             words, must = notice.text.encode().split(), notice.must.encode().split()
             at = next(i for i in range(len(words)) if words[i : i + len(must)] == must)
-            self.notices.append((words, at, must, [weights[w] for w in words]))
-            rarest = max(range(at, at + len(must)), key=lambda i: weights[words[i]])
-            self.postings.setdefault(words[rarest], []).append((k, rarest))
+            weighs = [weights[w] for w in words]
+            anchor = max(range(at, at + len(must)), key=weighs.__getitem__)
+            rare, held = [], 0.0
+            for i in sorted(set(range(len(words))) - {anchor}, key=lambda i: -weighs[i]):
+                if held > (1 - least) * sum(weighs):
+                    break
+                rare.append(i)
+                held += weighs[i]
+            slack = [max(at - i, i - at - len(must) + 1, 0) // STRETCH for i in range(len(words))]
+            self.templates.append(_Template(words, weighs, must, at, anchor, rare, slack))
+            self.anchors.setdefault(words[anchor], []).append(k)
+            self.indexed.update(words[i] for i in (anchor, *rare))
 
     def places(self, words: list[bytes]) -> list[tuple[int, int, float]]:
         """(notice, start, score) of all statements in a text, by start."""
-        postings = self.postings
-        starts = {(k, at - i) for at, word in enumerate(words) if word in postings for k, i in postings[word]}
+        postings: dict[bytes, list[int]] = {}
+        for at, word in enumerate(words):
+            if word in self.indexed:
+                postings.setdefault(word, []).append(at)
+
+        def meets(t: _Template, i: int, start: int) -> bool:
+            places = postings.get(t.words[i], ())
+            first = bisect_left(places, start + i - t.slack[i])
+            return first < len(places) and places[first] <= start + i + t.slack[i]
+
         found = []
-        for k, start in starts:
-            text, at, must, weights = self.notices[k]
-            if start + at >= 0 and words[start + at : start + at + len(must)] == must:
-                here = [0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(text)]
-                score = sum(w for w, same in zip(weights, here, strict=True) if same) / sum(weights)
-                if score >= self.least:
-                    found.append((k, max(start, 0), min(score, 1.0)))
+        for k, t, start in ((k, self.templates[k], at - self.templates[k].anchor) for word in postings for k in self.anchors.get(word, ()) for at in postings[word]):
+            if t.rare and not any(meets(t, i, start) for i in t.rare):
+                continue
+            if start + t.at < 0 or words[start + t.at : start + t.at + len(t.must)] != t.must:
+                continue
+            near = lambda i: words[max(0, start + i - t.slack[i]) : max(0, start + i + t.slack[i] + 1)]
+            score = sum(weight for i, weight in enumerate(t.weights) if t.words[i] in near(i)) / sum(t.weights)
+            if score >= self.least:
+                found.append((k, max(start, 0), min(score, 1.0)))
         return sorted(found, key=lambda x: (x[1], x[0]))
 
 
@@ -105,10 +176,12 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", noti
 
     Words are runs of a-z, 0-9 and characters beyond ASCII after lower-casing
     A-Z.  A first pass counts in how many documents each licence word stands.
-    The rarest word of each notice's key phrase then forms a positional index:
-    its places in a text, less its place in the notice, give all possible
-    starts of the statement.  A start counts if the notice's key phrase stands there
-    and the words found in place hold at least ``least`` of its rarity.
+    The rarest words of each notice then form a positional index.  A place of
+    the rarest word of its key phrase is a candidate if another of its rare
+    words stands at the right distance.  It counts if the whole key phrase
+    stands there and the words found in place hold at least ``least`` of the
+    notice's rarity.  Away from the key phrase, words may be a little off
+    their place, so reworded notices are found too.
     """
     notices = PHRASES + NOTICES if notices is None else notices
     vocabulary = frozenset(w for n in notices for w in n.text.encode().split())
