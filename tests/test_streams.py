@@ -12,6 +12,7 @@ CASES = [
     ("stream_word_count", streams.stream_word_count, streams.STREAM_WORD_COUNT_SQL),
     ("stream_tick_window_report", streams.stream_tick_window_report, streams.STREAM_TICK_WINDOW_REPORT_SQL),
     ("stream_quotes_to_ticks", streams.stream_quotes_to_ticks, streams.STREAM_QUOTES_TO_TICKS_SQL),
+    ("live_store_sales", streams.live_store_sales, streams.LIVE_STORE_SALES_SQL),
     ("stream_tick_folder", streams.stream_tick_folder, streams.STREAM_TICK_FOLDER_SQL),
     ("stream_collect_then_report", streams.stream_collect_then_report, streams.STREAM_COLLECT_THEN_REPORT_SQL),
     ("stream_quote_failure_monitor", streams.stream_quote_failure_monitor, streams.STREAM_QUOTE_FAILURE_MONITOR_SQL),

@@ -84,5 +84,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "market_index": markets.market_index,
     "asset_drawdowns": markets.asset_drawdowns,
     "stream_tick_folder": streams.stream_tick_folder,
+    "live_store_sales": streams.live_store_sales,
     "next_direction_model": model.next_direction_model,
 }

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.plans.invoices import INVOICE_LATEST_VERSION_SQL
+from tidemark.plans.ledger import SALES_LEDGER_SQL, file_versions, message_versions
 from tidemark.plans.messages import DECODED_CTE_SQL, INVOICE_MESSAGES_BACKFILL_SQL
 from tidemark.plans.quotes import READINGS_CTE_SQL
 from tidemark.plans.text import WORD_COUNT_SQL
@@ -22,6 +23,7 @@ from tidemark.sources.streams import read_table_stream
 from tidemark.streaming import jobs
 from tidemark.streaming.epochs import EpochTable
 from tidemark.streaming.runner import run_available
+from tidemark.streaming.sales import SALES_CHANGE_SCHEMA, live_sales, store_totals
 from tidemark.workspace import HadoopFs, new_run_dir
 
 WORD_COUNT_SCHEMA = "palabra string, count bigint"
@@ -161,6 +163,16 @@ def stream_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read_newest(["StoreID", "hour_start"])
 
 
+def live_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales of each store, kept current while invoices arrive as files and as messages."""
+    run = new_run_dir(spark, "live_store_sales")
+    changes = EpochTable(spark, f"{run}/changes", _schema(spark, SALES_CHANGE_SCHEMA))
+    files = file_versions(read_table_stream(spark, tables_dir, "invoices"))
+    messages = message_versions(read_table_stream(spark, tables_dir, "invoice_messages"))
+    run_available(live_sales(files.unionByName(messages), changes, f"{run}/checkpoint"), "live_store_sales")
+    return store_totals(changes)
+
+
 # DuckDB: final results the streams must reach, whatever their batch cuts.
 STREAM_INVOICE_MESSAGES_SQL = INVOICE_MESSAGES_BACKFILL_SQL
 STREAM_WORD_COUNT_SQL = WORD_COUNT_SQL
@@ -225,3 +237,10 @@ SELECT StoreID, timezone('UTC', epoch_ms(CreatedTime // 3600000 * 3600000)) AS h
        sum(ItemQty)::BIGINT AS quantity, sum(TotalValue) AS value
 FROM f WHERE CreatedTime IS NOT NULL GROUP BY ALL
 """
+
+LIVE_STORE_SALES_SQL = f"""
+WITH ledger AS ({SALES_LEDGER_SQL})
+SELECT StoreID, CAST(epoch_ms(CreatedTime) AS DATE) AS day, count(DISTINCT InvoiceNumber) AS invoices, count(*) AS lines,
+       sum(ItemQty)::BIGINT AS quantity, sum(TotalValue) AS value
+FROM ledger WHERE CreatedTime IS NOT NULL GROUP BY ALL
+"""
