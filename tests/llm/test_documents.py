@@ -252,6 +252,22 @@ def test_nearest_equals_brute_force(spark):
     assert sorted(got.query_id.unique()) == list(range(0, 300, 20))
 
 
+@pytest.mark.parametrize("bucket_rows", [256, 8])
+def test_nearest_in_clusters_by_hashing_alone(spark, monkeypatch, bucket_rows):
+    monkeypatch.setattr(nearest, "BUCKET_ROWS", bucket_rows)
+    compared, best = spark.sparkContext.accumulator(0), nearest._best
+    monkeypatch.setattr(nearest, "_best", lambda q, r, *rest: (compared.add(q.num_rows * r.num_rows), best(q, r, *rest))[1])
+    rng = np.random.default_rng(2)
+    data = np.repeat(rng.normal(size=(100, 16)), 40, 0) + 0.1 * rng.normal(size=(4000, 16))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    got = nearest.nearest(frame, frame.where("vec_id % 20 = 0"), k=5, least=0).toPandas()
+    scores = data[::20] @ data.T
+    scores[np.arange(200), np.arange(200) * 20] = -np.inf
+    want = {(20 * q, i) for q, row in enumerate(np.argsort(-scores, 1)[:, :5]) for i in row}
+    assert len(want & set(zip(got.query_id, got.vec_id, strict=True))) >= 0.9 * len(want)
+    assert compared.value < 0.5 * 200 * 4000
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/ü", "<p>é</p>"), (2, None, None), (3, "u", "<p>é</p>"), (4, "u", ""), (5, "u", "WARC/1.1\r\n\r\nbody")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
