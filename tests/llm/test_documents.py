@@ -32,6 +32,33 @@ def shingles(text, width):
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
+def components_by_brute_force(texts, width, percent):
+    """The sets of shingles, and the smallest text that each is linked to."""
+    sets = [shingles(t, width) for t in texts]
+    root = list(range(len(texts)))
+    find = lambda i: i if root[i] == i else find(root[i])
+    for a, b in combinations(range(len(texts)), 2):
+        if sets[a] and (common := len(sets[a] & sets[b])) * 100 >= percent * (len(sets[a]) + len(sets[b]) - common):
+            low, high = sorted((find(a), find(b)))
+            root[high] = low
+    return sets, [find(i) for i in range(len(texts))]
+
+
+def test_similarity_join_of_many_texts_near_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 50)  # so that signatures are cut into blocks
+    rng = random.Random(6)
+    base, texts = [f"w{i}" for i in range(200)], []
+    for i in range(900):
+        copy = list(base)
+        for place in rng.sample(range(200), rng.choice([2, 3, 4, 4, 4])):
+            copy[place] = f"x{i}-{place}"
+        texts.append(" ".join(copy))
+    sets, components = components_by_brute_force(texts, 3, 90)
+    assert 50 < len(set(components)) < 850
+    got = ngram_join.link_similar(documents(spark, texts), width=3, percent=90).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), components[i]) for i, s in enumerate(sets)}
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
 def test_similarity_join_equals_brute_force(spark, monkeypatch, width, percent):
     monkeypatch.setattr(ngram_join, "FREQUENT", 3)  # so that small groups use pairs of shingles
@@ -44,15 +71,9 @@ def test_similarity_join_equals_brute_force(spark, monkeypatch, width, percent):
             for _ in range(rng.randrange(5)):
                 copy[rng.randrange(len(copy))] = f"w{rng.randrange(4000)}"
             texts.append(" ".join(copy))
-    sets = [shingles(t, width) for t in texts]
-    root = list(range(len(texts)))
-    find = lambda i: i if root[i] == i else find(root[i])
-    for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-            low, high = sorted((find(a), find(b)))
-            root[high] = low
+    sets, components = components_by_brute_force(texts, width, percent)
     got = ngram_join.link_similar(documents(spark, texts), width=width, percent=percent).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), find(i)) for i, s in enumerate(sets)}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), components[i]) for i, s in enumerate(sets)}
 
 
 def test_components_of_a_chain(spark):

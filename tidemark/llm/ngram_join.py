@@ -16,6 +16,8 @@ from tidemark.llm.words import mix, shingles_of, slices, texts_of
 
 #: Shingles held by more document classes than this are indexed in pairs, rarer ones singly.
 FREQUENT = 32
+#: Holders of one signature that one task compares with as many others, about.
+BLOCK_ROWS = 2_000
 #: Ranges of hashes by which pairs are ruled out before their sets are compared.
 RANGES = 128
 
@@ -154,18 +156,24 @@ def _links(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
 
     places = connected_components(links, scratch).withColumnRenamed("node", "owner")
     placed = found.join(places, "owner", "left").withColumn("place", F.coalesce("component", "owner"))
-    split = placed.groupBy("signature").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low != high")
-    apart = scratch.keep(placed.join(split, "signature").select("signature", "owner", "size", "shared", "place"))
+    split = placed.groupBy("signature").agg(F.min("place").alias("low"), F.max("place").alias("high"), F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).where("low != high")
+    apart = scratch.keep(placed.join(split, "signature").select("signature", "owner", "size", "shared", "place", "blocks"))
     profiles = sets.join(apart.select("owner").distinct(), "owner", "left_semi").select("owner", "shingles").mapInArrow(_profiles, "owner long, profile array<int>")
     indexed = apart.groupBy("owner").agg(F.collect_set("signature").alias("signatures"))
     apart = scratch.keep(apart.join(profiles, "owner").join(indexed, "owner"))
-    left, right = (apart.select("signature", *(F.col(c).alias(f"{c}_{end}") for c in ("owner", "size", "shared", "place", "profile", "signatures"))) for end in "ab")
+
+    def side(end: str, other: str) -> DataFrame:
+        """Holders in blocks, each sent to where its block meets each block of the other side."""
+        held = apart.select("signature", "blocks", *(F.col(c).alias(f"{c}_{end}") for c in ("owner", "size", "shared", "place", "profile", "signatures")))
+        met = held.withColumn(f"block_{end}", F.pmod(F.xxhash64(f"owner_{end}"), "blocks"))
+        return met.withColumn(f"block_{other}", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
+
     most_common = F.aggregate(F.zip_with("profile_a", "profile_b", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
     may_link = F.when(alike(F.least("shared_a", "shared_b"), "size_a", "size_b"), alike(most_common, "size_a", "size_b"))
     first_common = F.array_min(F.array_intersect("signatures_a", "signatures_b"))  # so that a pair comes up once
     may_link = F.when(may_link, F.col("signature") == first_common)
     rest = (
-        left.join(right, "signature").where((F.col("place_a") < F.col("place_b")) & may_link)
+        side("a", "b").join(side("b", "a"), ["signature", "block_a", "block_b"]).where((F.col("place_a") < F.col("place_b")) & may_link)
         .select(F.col("owner_a").alias("a"), F.col("owner_b").alias("b"))
     )
     return links.union(_linked(rest, sets, percent))
@@ -189,7 +197,9 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
        holders are verified against one hub; only holders that are still in
        different components are then compared with each other, and only if
        the counts of their shingles by range of hashes allow for a link, so a
-       group of near copies isn't expanded into all its pairs.
+       group of near copies isn't expanded into all its pairs.  The holders of
+       a hot signature are cut into blocks, and each pair of blocks may go to
+       another task.
     """
     scratch = Scratch(docs.sparkSession, "ngram-join")
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
