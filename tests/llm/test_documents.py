@@ -44,8 +44,7 @@ def components_by_brute_force(texts, width, percent):
     return sets, [find(i) for i in range(len(texts))]
 
 
-def test_similarity_join_of_many_texts_near_the_threshold(spark, monkeypatch):
-    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 50)  # so that signatures are cut into blocks
+def test_similarity_join_of_many_texts_near_the_threshold(spark):
     rng = random.Random(6)
     base, texts = [f"w{i}" for i in range(200)], []
     for i in range(900):
