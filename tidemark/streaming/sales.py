@@ -1,68 +1,33 @@
 """Daily sales per store, kept current while invoice versions stream in from several sources.
 
-Spark's state store remembers of each invoice what its newest version added
-to the totals.  A newer version takes that back and adds its own part, so a
-batch costs what it holds, however many invoices came before.  The batch's
-changes are appended to a log, and ``store_totals`` adds them up.
+Spark's state store remembers of each invoice the newest version and what it
+adds to the totals.  Each batch logs this for the invoices that it holds, so it
+costs the same however many came before.  ``store_totals`` adds up what was
+logged last of each invoice: a newer version thereby takes back all that the
+one before it added.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions import epoch_millis_to_time, utc_day
 from tidemark.operators.invoices import item_measures
 from tidemark.streaming.epochs import EpochTable
 
-_LANDED = ("at", "by_message", "place", "part", "number")
 _ADDED = ("StoreID", "day", "lines", "quantity", "value")
-_STATE_SCHEMA = "at long, by_message int, place string, part int, number long, StoreID string, day date, lines long, quantity long, value double"
-#: What a batch changes; ``quantities`` and ``values`` count the invoices that have a quantity or value at all.
-SALES_CHANGE_SCHEMA = "StoreID string, day date, invoices long, lines long, quantity long, quantities long, value double, values long"
+#: What the newest version of an invoice adds to the totals, logged by each batch that holds the invoice.
+SALES_CHANGE_SCHEMA = "InvoiceNumber string, StoreID string, day date, lines long, quantity long, value double"
 
 
 def _parts(versions: DataFrame) -> DataFrame:
     """What each version adds to its store and day, beside its landing order; item lists stay behind."""
-    landed = [F.unix_micros("landed.at").alias("at"), *(F.col(f"landed.{name}").alias(name) for name in _LANDED[1:])]
     lines, quantity, value = item_measures("InvoiceLineItems")
-    content = versions.select("InvoiceNumber", *landed, "content.CreatedTime", "content.StoreID", "content.InvoiceLineItems")
+    content = versions.select("InvoiceNumber", "landed", "content.CreatedTime", "content.StoreID", "content.InvoiceLineItems")
     day = utc_day(epoch_millis_to_time(F.col("CreatedTime"))).alias("day")
-    return content.select("InvoiceNumber", *_LANDED, "StoreID", day, lines, quantity, value).toDF("InvoiceNumber", *_LANDED, *_ADDED)
-
-
-def _change(part: tuple, sign: int) -> list[tuple]:
-    """Add or take back the part of a version; one without lines or day has none."""
-    store, day, lines, quantity, value = part
-    if not lines or day is None:
-        return []
-    return [(store, day, sign, sign * lines, sign * (quantity or 0), sign * (quantity is not None), sign * (value or 0.0), sign * (value is not None))]
-
-
-def _replace(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes that the versions of one invoice in a batch make to the totals."""
-    before = state.get if state.exists else None
-    newest = before
-    for frame in frames:
-        for row in frame[[*_LANDED, *_ADDED]].astype(object).itertuples(index=False, name=None):
-            row = tuple(None if pd.isna(x) else x for x in row)
-            if newest is None or row[: len(_LANDED)] > newest[: len(_LANDED)]:
-                newest = row
-    if newest is before:
-        return
-    whole = lambda x: None if x is None else int(x)
-    *landed, store, day, lines, quantity, value = newest
-    newest = (*landed, store, day, whole(lines), whole(quantity), value)
-    state.update(newest)
-    old, new = before and tuple(before[len(_LANDED) :]), newest[len(_LANDED) :]
-    if old != new:
-        changes = (_change(old, -1) if old else []) + _change(new, 1)
-        yield pd.DataFrame(changes, columns=[field.split()[0] for field in SALES_CHANGE_SCHEMA.split(", ")])
+    return content.select("InvoiceNumber", "landed", "StoreID", day, lines, quantity, value).toDF("InvoiceNumber", "landed", *_ADDED)
 
 
 def live_sales(versions: DataFrame, changes: EpochTable, checkpoint: str) -> DataStreamWriter:
@@ -72,23 +37,17 @@ def live_sales(versions: DataFrame, changes: EpochTable, checkpoint: str) -> Dat
     sources in any order; a version that arrives after a newer one, or again,
     changes nothing.
     """
-    each = _parts(versions).groupBy("InvoiceNumber").applyInPandasWithState(
-        _replace, SALES_CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    newest = _parts(versions).groupBy("InvoiceNumber").agg(F.max(F.struct("landed", *_ADDED)).alias("newest"))
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        changes.append(_added_up(batch), epoch)
-
-    return each.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
-
+        changes.append(batch, epoch)
 
-def _added_up(changes: DataFrame) -> DataFrame:
-    counts = ("invoices", "lines", "quantity", "quantities", "value", "values")
-    return changes.groupBy("StoreID", "day").agg(*(F.sum(c).alias(c) for c in counts))
+    added = newest.select("InvoiceNumber", *[F.col(f"newest.{name}").alias(name) for name in _ADDED])
+    return added.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(each_batch)
 
 
 def store_totals(changes: EpochTable) -> DataFrame:
-    """The sales of each store and day after all batches so far; those without lines are left out."""
-    known = lambda total, count: F.when(F.col(count) > 0, F.col(total)).alias(total)
-    totals = _added_up(changes.read_log()).where("lines > 0")
-    return totals.select("StoreID", "day", "invoices", "lines", known("quantity", "quantities"), known("value", "values"))
+    """The sales of each store and day after all batches so far; invoices without lines or day add nothing."""
+    current = changes.read_newest(["InvoiceNumber"]).where("lines > 0 AND day IS NOT NULL")
+    totals = (F.sum(name).alias(name) for name in ("lines", "quantity", "value"))
+    return current.groupBy("StoreID", "day").agg(F.count(F.lit(1)).alias("invoices"), *totals)
