@@ -92,6 +92,25 @@ def test_mix_meets_targets(spark):
     assert (abs(sums.taken - sums.target) <= 0.01 * sums.target + 2).all()
 
 
+def test_every_stretch_of_the_mix_is_near_the_targets(spark):
+    targets = [500_000.0, 200_000.0, 100_000.0, 3.0, 0.0]
+    sources = spark.createDataFrame(list(enumerate(targets)), "number long, target double")
+    dealt = mixing.schedule(sources, words=500).toPandas().sort_values("turn")
+    assert list(dealt.turn) == list(range(1601)) and dealt.groupby("number").size().to_dict() == {0: 1000, 1: 400, 2: 200, 3: 1}
+    for first in range(0, 1500, 7):
+        part = dealt.number[first : first + 100]
+        assert all(abs((part == i).sum() - 100 * target / sum(targets)) <= 3 for i, target in enumerate(targets))
+
+
+def test_documents_come_in_the_turns_of_their_source(spark):
+    docs = spark.range(900).selectExpr("id doc_id", "repeat('a ', 5000) text", "element_at(array('x', 'y', 'z'), cast(id % 3 + 1 as int)) source")
+    mix = mixing.mix_sources(docs).toPandas()
+    assert mix.turn[mix.taken > 0].notna().all() and mix.turn[mix.taken == 0].isna().all()
+    early = mix[mix.turn < 200].groupby("source").size() * 5000 / (200 * mixing.BLOCK_WORDS)
+    shares = mix.groupby("source").target.first() / mix.groupby("source").target.first().sum()
+    assert (abs(early - shares) < 0.05).all()
+
+
 def test_mix_meets_the_targets_of_tiny_sources(spark):
     words = spark.range(60).selectExpr("id doc_id", "repeat('a ', 100000) text", "'large' source")
     tiny = spark.createDataFrame([(100, "a b c", "tiny"), (101, "a", "tinier")], "doc_id long, text string, source string")

@@ -1,13 +1,17 @@
-"""Mix sources to target weights, exact to the word."""
+"""Mix sources to target weights by a low-discrepancy schedule of equal blocks, exact to the word."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.running import shuffled_chunks, with_total_before
+from tidemark.llm.running import CHUNK_ROWS, shuffled_chunks, with_total_before
 from tidemark.llm.scratch import Scratch, with_small_side
 
+GOLDEN = 0.6180339887498949
+#: Words that a source gives at each of its turns.
+BLOCK_WORDS = 4096
+
 
 def word_count(text: str) -> Column:
     """Runs of characters other than ASCII white space; 0 for null."""
@@ -34,6 +38,34 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
     return rows.withColumn("target", F.least("limit", F.col("weight") * F.max("reached").over(everything))).drop("limit", "weight", "reached")
 
 
+def wanted_words() -> Column:
+    """The ``target`` of a source in whole words."""
+    return F.round("target").cast("long")
+
+
+def schedule(sources: DataFrame, words: int = BLOCK_WORDS) -> DataFrame:
+    """Deal the turns of the mix to the sources (number, target), ``words`` words each.
+
+    Returns (number, block, turn): the blocks of a source are numbered from 0,
+    and ``turn`` numbers those of all sources from 0.  A source with n blocks
+    has one in every n-th part of the mix, so any stretch of turns holds the
+    sources near their targets, and the smallest source has a turn.  Where in
+    its part a block stands follows from multiples of the golden ratio, which
+    spreads sources of equal size evenly.
+    """
+    blocks = F.ceil(wanted_words() / words)
+    wanted = sources.where(wanted_words() > 0).select("number", blocks.alias("blocks"), (F.col("number") * GOLDEN % 1).alias("shift"))
+    total = wanted.agg(F.sum("blocks")).first()[0] or 0
+    first = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1, F.lit(CHUNK_ROWS).cast("long")))
+    stretches = wanted.withColumn("first", first).repartition("number", "first")
+    block = F.explode(F.sequence("first", F.least(F.col("first") + CHUNK_ROWS, "blocks") - 1))
+    dealt = stretches.withColumn("block", block).select(
+        "number", "block", ((F.col("block") + F.col("shift")) / F.col("blocks")).alias("place"), F.lit(0).alias("mix"), F.lit(1).alias("one")
+    )
+    chunk = F.floor(F.col("place") * (total // CHUNK_ROWS + 1))
+    return with_total_before(dealt, "mix", "one", "turn", ["place", "number"], chunk).select("number", "block", "turn")
+
+
 def mix_sources(
     docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
     weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5, most: int = 2,
@@ -42,14 +74,16 @@ def mix_sources(
 
     Returns one row per input row: ``key``, ``source``, ``size`` (words),
     ``source_size``, ``target`` (words the mix should take of the source; see
-    ``source_targets``) and ``taken``, which counts repeats.  Rows without
-    words have size and taken 0; a null source is one of the sources;
-    repeated rows are documents of their own.  Other columns are ignored.
-
-    A source gives its shuffled words in turn, and starts again after the last
-    one, until its target, rounded to whole words, is met.  The order depends on
-    the keys alone, so the same documents give the same mix however they are
-    stored or split.
+    ``source_targets``), ``taken``, which counts repeats, and ``turn``, when the
+    mix first comes to the document (null if never).  Rows without words have
+    size and taken 0; a null source is one of the sources; repeated rows are
+    documents of their own.  Other columns are ignored.
+
+    The turns of the mix are dealt to the sources by ``schedule``.  At each of
+    its turns a source gives the next block of its shuffled words, and starts
+    again after the last one, until its target, rounded to whole words, is met.
+    The order depends on the keys alone, so the same documents give the same
+    mix however they are stored or split.
     """
     scratch = Scratch(docs.sparkSession, "mixing")
     counted = docs.select(F.col(key).alias("key"), F.col(source).cast("string").alias("source"), word_count(text).alias("size"))
@@ -60,9 +94,19 @@ def mix_sources(
 
     named = with_small_side(rows.withColumnRenamed("source", "name"), sources.drop("n"), F.col("name").eqNullSafe(F.col("source")), "inner").drop("name")
     rank = F.xxhash64(F.lit("mix"), "key")  # not by row, whose number depends on how the input was split
-    placed = with_total_before(named.withColumn("rank", rank), "number", "size", "start", ["rank", "size", "row"], shuffled_chunks(F.col("rank"), n or 0))
-    wanted = F.round("target").cast("long")
-    passes = F.coalesce(F.call_function("div", wanted, F.nullif(F.col("source_size"), F.lit(0))), F.lit(0))
-    rest = wanted - passes * F.col("source_size") - F.col("start")  # words that the last pass takes from here on
-    taken = F.col("size") * passes + F.greatest(F.lit(0), F.least("size", rest))
-    return placed.select(F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", taken.alias("taken"))
+    placed = scratch.keep(with_total_before(named.withColumn("rank", rank), "number", "size", "start", ["rank", "size", "row"], shuffled_chunks(F.col("rank"), n or 0)))
+
+    div = lambda a, b: F.call_function("div", a, b)
+    given = placed.where("size > 0").withColumn("wanted", wanted_words()).where("start < wanted")
+    begin = F.explode(F.sequence("start", F.col("wanted") - 1, "source_size"))  # once in each pass over the source
+    given = given.select("row", "number", "size", "wanted", begin.alias("begin")).withColumn("end", F.least(F.col("begin") + F.col("size"), "wanted"))
+    words = F.lit(BLOCK_WORDS).cast("long")
+    pieces = given.withColumn("block", F.explode(F.sequence(div(F.col("begin"), words), div(F.col("end") - 1, words))))
+    inside = F.least("end", (F.col("block") + 1) * words) - F.greatest("begin", F.col("block") * words)
+    taken = (
+        pieces.select("row", "number", "block", inside.alias("words")).join(schedule(sources), ["number", "block"])
+        .groupBy("row").agg(F.sum("words").alias("taken"), F.min("turn").alias("turn"))
+    )
+    return placed.join(taken, "row", "left").select(
+        F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "turn"
+    )
