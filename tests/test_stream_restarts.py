@@ -12,10 +12,10 @@ from tests.conftest import TABLES, assert_same_rows
 from tests.staging import ChunkFeed
 from tidemark.plans import streams
 from tidemark.sinks.files import OutputInUseError
-from tidemark.sources.streams import read_parquet_stream
+from tidemark.sources.streams import read_invoice_files, read_parquet_stream
 from tidemark.streaming import jobs
 from tidemark.streaming.epochs import EpochTable
-from tidemark.streaming.runner import run_available
+from tidemark.streaming.runner import run_available, small_batches
 
 
 @pytest.fixture(scope="module")
@@ -200,6 +200,23 @@ def test_invoice_files_one_file_per_batch_survive_restart(spark, small_tables_di
     assert len(committed) == 3  # one micro-batch per file
 
 
+def test_small_batches_keep_their_logs_short(spark, scratch):
+    # Made-up invoices, one per file.
+    invoice = '{{"InvoiceNumber": "{}", "InvoiceLineItems": [{{"ItemCode": "x"}}]}}'
+    source, out, ckpt = (os.path.join(scratch, name) for name in ("in", "out", "ckpt"))
+    os.makedirs(source)
+    before = spark.conf.get("spark.sql.streaming.minBatchesToRetain")
+    for first in (0, 25):  # stopped and started again in between
+        for i in range(first, first + 25):
+            with open(os.path.join(source, f"{i}.json"), "w") as file:
+                file.write(invoice.format(i))
+        with small_batches(spark, ckpt):
+            run_available(jobs.invoice_files(read_invoice_files(spark, source), out, ckpt))
+    assert sorted(int(r.InvoiceNumber) for r in streams.read_flat_output(spark, out).collect()) == list(range(50))
+    assert len([f for f in os.listdir(os.path.join(out, "_spark_metadata")) if not f.startswith(".")]) < 40
+    assert spark.conf.get("spark.sql.streaming.minBatchesToRetain") == before
+
+
 def invoices_sql():
     from tidemark.plans.invoices import INVOICE_FLATTEN_SQL
 
