@@ -51,6 +51,17 @@ def test_quotes_to_ticks_survives_restart(spark, small_tables_dir, small_duck, s
     assert os.path.isdir(os.path.join(scratch, "ticks", sorted(os.listdir(os.path.join(scratch, "ticks")))[-1]))
 
 
+def test_labelling_reads_each_response_once(spark, small_tables_dir, scratch):
+    feed = _feed(spark, small_tables_dir, scratch, "quote_responses", ["seq"], chunks=2)
+    feed.release(2)
+    table = lambda name, schema, **kw: EpochTable(spark, os.path.join(scratch, name), schema, **kw)
+    stream = read_parquet_stream(spark, feed.source, feed.schema, max_files_per_trigger=1)
+    ticks, state = table("ticks", jobs.STORED_TICK_SCHEMA, fmt="json"), table("state", jobs.LABEL_STATE_SCHEMA, keep_versions=2)
+    query = run_available(jobs.quotes_to_ticks(stream, ticks, state, os.path.join(scratch, "ckpt")))
+    read = sum(p["numInputRows"] for p in query.recentProgress)
+    assert read == spark.read.parquet(f"{small_tables_dir}/quote_responses.parquet").count()
+
+
 def test_collect_then_report_survives_restart(spark, small_tables_dir, small_duck, scratch):
     feed = _feed(spark, small_tables_dir, scratch, "quote_responses", ["seq"], chunks=5)
     ticks = EpochTable(spark, os.path.join(scratch, "ticks"), jobs.STORED_TICK_SCHEMA, fmt="json")

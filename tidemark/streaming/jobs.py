@@ -22,8 +22,10 @@ restarts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -163,6 +165,24 @@ def tick_window_report(
     return _changes(window_report(ticks, duration), table, checkpoint)
 
 
+@contextmanager
+def _labelled(responses: DataFrame, previous: DataFrame) -> Iterator[DataFrame]:
+    """The valid readings of a batch of responses, labelled, and kept until the batch is written.
+
+    Labelling passes over the readings twice, so they are kept as well: on
+    disk, where they take no memory from the labels.  The count fills that
+    copy; otherwise both passes start at once and parse the same bodies.
+    """
+    readings = extract_quotes(responses, distinct=False).persist(StorageLevel.DISK_ONLY)
+    readings.count()
+    labelled = label_batch(readings, previous).persist()
+    try:
+        yield labelled
+    finally:
+        labelled.unpersist()
+        readings.unpersist()
+
+
 def quotes_to_ticks(
     responses: DataFrame, ticks: EpochTable, state: EpochTable, checkpoint: str
 ) -> DataStreamWriter:
@@ -174,12 +194,9 @@ def quotes_to_ticks(
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         previous = state.read_before(epoch)
-        labelled = label_batch(extract_quotes(batch, distinct=False), previous).persist()
-        try:
+        with _labelled(batch, previous) as labelled:
             ticks.append(to_ticks(labelled), epoch)
             state.write(next_state(previous, labelled), epoch)
-        finally:
-            labelled.unpersist()
 
     return responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
 
@@ -198,13 +215,10 @@ def tick_folder(
     def each_batch(batch: DataFrame, epoch: int) -> None:
         if staged.folder_of(epoch) is None or state.folder_of(epoch) is None:
             previous = state.read_before(epoch)
-            labelled = label_batch(extract_quotes(batch, distinct=False), previous).persist()
-            try:
+            with _labelled(batch, previous) as labelled:
                 ticks = to_ticks(labelled).select(*STORED_TICK_COLUMNS, "asset")
                 staged.write(ticks.hint("rebalance", "asset"), epoch)
                 state.write(next_state(previous, labelled), epoch)
-            finally:
-                labelled.unpersist()
         publish_epoch(staged, epoch, folder)
 
     return responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
@@ -240,15 +254,12 @@ def collect_then_report(
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         previous = state.read_before(epoch)
-        labelled = label_batch(extract_quotes(batch, distinct=False), previous).persist()
-        try:
+        with _labelled(batch, previous) as labelled:
             stored = to_ticks(labelled)
             ticks.append(stored, epoch)
             timed = stored.withColumn("event_time", parse_event_time(F.col("Timestamp")))
             report.append(_report_partials(timed, width_seconds), epoch)
             state.write(next_state(previous, labelled), epoch)
-        finally:
-            labelled.unpersist()
 
     return responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
 
