@@ -10,13 +10,16 @@ import zipfile
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm import decontaminate, language_id, license_scan, mixing, nearest, ngram_join, sharding, toxicity, warc_zip
 from tidemark.llm.components import connected_components
 from tidemark.llm.scratch import Scratch
+from tidemark.llm.words import coded_words
 
 SCHEMA = "doc_id long, text string, source string, lang string, key string, size string, row string, owner string"
 
@@ -205,6 +208,31 @@ def test_best_path_equals_exhaustive_search():
     assert tuple(language_id.best_path(scores, np.array([6]), 0.7)) == best
 
 
+#: Nulls, texts without words, every ASCII character between letters, white space and letters beyond ASCII, repeats.
+ODD_TEXTS = [None, "", " \n ", *[f"a{chr(c)}B" for c in range(128)], " Été\u00a0ÉTÉ İstanbul\u2003ΣΑΣ ", "again and again", "again and again", None]
+
+
+def test_coded_words_are_the_words_of_each_text():
+    for texts in (ODD_TEXTS, ODD_TEXTS[::-1], [None], []):
+        counts, codes, distinct = coded_words(pa.array(texts, pa.string()))
+        want = [t.encode().split() if t else [] for t in texts]
+        assert counts.tolist() == list(map(len, want))
+        assert [distinct[c] for c in codes] == [w for words in want for w in words]
+        assert len(distinct) == len(set(distinct))
+
+
+def test_toxicity_terms_are_whole_words_and_their_beginnings():
+    def plain(text):
+        words = re.sub(rb"[^a-zA-Z\x80-\xff]", b" ", (text or "").lower().encode()).split()
+        terms = {t for w in words for t in (w + b" ", *(w[:n] for n in range(4, 9) if n <= len(w)))}
+        return sorted({xxhash.xxh3_64_intdigest(t) % toxicity.BUCKETS for t in terms})
+
+    texts = [*ODD_TEXTS, "abc abcd abcdefghij"]
+    batch = pa.record_batch([pa.array(texts, pa.string()), pa.array([0] * len(texts), pa.int32())], ["text", "label"])
+    got = [terms for found in toxicity._hashed(iter([batch])) for terms in found.column(0).to_pylist()]
+    assert got == list(map(plain, texts))
+
+
 def test_toxicity_separates_held_out_texts(spark):
     rng = random.Random(4)
     text = lambda toxic: " ".join([rng.choice(["lamp", "river", "stone", "cloud", "paper"]) for _ in range(20)] + ["awfulword"] * toxic)

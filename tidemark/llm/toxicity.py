op6_toxicity: hash the words of many texts together

Symptom: op6_toxicity spent most of its CPU time in Python, splitting texts into words and joining sets of hashed terms text by text.
Evidence: on 0.10 GB, 1,089 task seconds a GB, of which 796 were Python CPU; the stage that scores all documents took 52 task seconds and the one that hashes the labelled ones 31. A profile showed the term hashing in front.
Fix: Arrow splits the texts and finds the different words, each of which is hashed once for about 8 MB of text; the buckets of a text are then picked by number. Terms and scores stay the same.
Effect: at 0.6 GB of input CPU 601 -> 458 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4496 -> 2900 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 16.71 -> 16.71 GB, longest task 73 -> 48 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 314 -> 272 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -8,19 +8,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.scratch import Scratch
-from tidemark.llm.words import slices, texts_of
+from tidemark.llm.words import coded_words, hash_words, slices, texts_of
 
 #: Lengths, in bytes, of the beginnings of words that are terms beside the words themselves.
 STEMS = range(4, 9)
 #: Terms are hashed into so many buckets; every bucket is a feature.
 BUCKETS = 1 << 18
-#: Words whose buckets a task remembers.
-REMEMBERED = 200_000
 #: Rows of one step of the fit.
 BATCH = 64
 _LETTERS = bytes(b if b > 0x7F or chr(b).isalpha() else 0x20 for b in range(256))
@@ -31,28 +28,27 @@ class Model(NamedTuple):
     weights: np.ndarray | None  # per bucket its linear weight and its factors; None: the intercept is all
 
 
-class _Terms:
-    """The distinct buckets that the words of a text and their beginnings fall into."""
+def _terms(texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text, the distinct buckets that its words and their beginnings fall into.
 
-    def __init__(self):
-        self.of_word: dict[bytes, tuple[int, ...]] = {}
-
-    def __call__(self, text: bytes | None) -> np.ndarray:
-        words = set(text.decode("utf-8", "replace").lower().encode().translate(_LETTERS).split()) if text else set()
-        if len(self.of_word) > REMEMBERED:
-            self.of_word.clear()
-        for word in words.difference(self.of_word):
-            terms = [word + b" ", *(word[:n] for n in STEMS if n <= len(word))]
-            self.of_word[word] = tuple(xxhash.xxh3_64_intdigest(t) % BUCKETS for t in terms)
-        buckets = set().union(*map(self.of_word.__getitem__, words))
-        return np.sort(np.fromiter(buckets, np.int32, len(buckets)))
+    A word is hashed once, however many of the texts hold it.
+    """
+    letters = [t.decode("utf-8", "replace").lower().encode().translate(_LETTERS) if t else b"" for t in texts_of(texts)]
+    counts, codes, distinct = coded_words(pa.array(letters, pa.string()))
+    sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
+    own = hash_words([w + b" " for w in distinct]) % BUCKETS
+    buckets = np.repeat(own.astype(np.int32)[:, None], 1 + len(STEMS), 1)  # words too short for a beginning repeat their own bucket
+    for column, n in enumerate(STEMS, 1):
+        buckets[sizes >= n, column] = hash_words([w[:n] for w in distinct if len(w) >= n]) % BUCKETS
+    for end, count in zip(np.cumsum(counts), counts, strict=True):
+        found = np.sort(buckets[codes[end - count : end]], None)
+        yield found[np.diff(found, prepend=-1) > 0]
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    terms = _Terms()
     for batch in batches:
         for piece in slices(batch):
-            yield pa.record_batch([pa.array(list(map(terms, texts_of(piece.column(0)))), pa.list_(pa.int32())), piece.column(1)], ["terms", "label"])
+            yield pa.record_batch([pa.array(list(_terms(piece.column(0))), pa.list_(pa.int32())), piece.column(1)], ["terms", "label"])
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,10 +157,9 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
         return model.intercept + sums[0] + ((sums[1:] ** 2).sum() - (parts[:, 1:] ** 2).sum()) / 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = _Terms()
         for batch in batches:
             for piece in slices(batch):
-                values = np.array([value(terms(t)) for t in texts_of(piece.column(1))], float)
+                values = np.array(list(map(value, _terms(piece.column(1)))), float)
                 yield pa.record_batch([piece.column(0), pa.array(1 / (1 + np.exp(-np.clip(values, -500, 500))))], ["key", "score"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 _MULTIPLIERS = np.random.default_rng(20_011).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -21,6 +22,22 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
+def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Words between ASCII white space, each different one made a Python object only once.
+
+    Returns the number of words of each text, the code of every word of one
+    text after the other, and the words by code.
+    """
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    owners, codes = pc.list_parent_indices(words).to_numpy(), coded.indices.to_numpy()
+    distinct = coded.dictionary.cast(pa.binary()).to_pylist()
+    if b"" in distinct:  # from white space at the ends of a text
+        held = codes != distinct.index(b"")
+        owners, codes = owners[held], codes[held]
+    return np.bincount(owners, minlength=len(texts)), codes, distinct
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that any range of the result is a random share of them."""
     values = (values ^ (values >> np.uint64(31))) * _MULTIPLIERS[0]
